@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -39,7 +40,7 @@ def fold_for_search(value: str | None) -> str | None:
     return " ".join(stripped.lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def search_key(values: pd.Series) -> pd.Series:
     """Arrow-batched form of :func:`fold_for_search`; Spark has no Unicode normalisation."""
     return values.map(fold_for_search, na_action="ignore")

@@ -88,6 +88,9 @@ def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
     groups are bounded: only periods ending after ``since`` take part, and a region with two seats
     sees a bounded number of successive holders in that time.
     """
+    from seatwise.session import ship_package
+
+    ship_package(seeded.sparkSession)
     kept = (seeded.where(F.col("group_key").isNotNull() & (F.col("end_date") > _as_date(since)))
             .select("group_key", "entity_id", "period_no", "start_date", "end_date", "lane",
                     F.col("lane").isNull().alias("_unlabelled")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals, periods as P, profiles as PR, reports as R
+from seatwise.session import materialize
 from seatwise.sources.tables import read_table
 
 ROSTER_DATE = "2024-04-11"
@@ -27,6 +28,10 @@ class ProfileJobs:
         self.spark = spark
         self.base_dir = base_dir
 
+    def _table(self, name: str, df: DataFrame) -> DataFrame:
+        """Tables read by several later steps are written once to the checkpoint folder."""
+        return materialize(df, name, (self.base_dir,))
+
     @cached_property
     def docs(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "profile_docs")
@@ -37,7 +42,7 @@ class ProfileJobs:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return PR.parse_deliveries(self.docs)
+        return self._table("parsed_deliveries", PR.parse_deliveries(self.docs))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -45,7 +50,8 @@ class ProfileJobs:
 
     @cached_property
     def current_full(self) -> DataFrame:
-        return PR.current_versions(PR.typed_profiles(self.parsed, keep_positions=True))
+        return self._table("current_profiles", PR.current_versions(
+            PR.typed_profiles(self.parsed, keep_positions=True)))
 
     @cached_property
     def current(self) -> DataFrame:
@@ -53,7 +59,7 @@ class ProfileJobs:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return PR.seat_positions(self.current_full)
+        return self._table("positions", PR.seat_positions(self.current_full))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -61,11 +67,11 @@ class ProfileJobs:
 
     @cached_property
     def periods(self) -> DataFrame:
-        return P.service_periods(self.positions, self.calendar)
+        return self._table("service_periods", P.service_periods(self.positions, self.calendar))
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return P.impute_periods(self.periods, self.current)
+        return self._table("imputed_periods", P.impute_periods(self.periods, self.current))
 
     @cached_property
     def sweep(self) -> DataFrame:

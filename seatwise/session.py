@@ -7,6 +7,7 @@ convenience for tests and command-line runs on one machine.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ def local_session(app_name: str = "seatwise", cores: int | str = "*", shuffle_pa
     """A local session with the recommended settings and the web UI switched off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
@@ -53,3 +55,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd"))
     return current
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and ``*InPandas``).
+
+    Zips the installed package once per application and adds it with ``addPyFile``, the same
+    mechanism as ``--py-files``; a deployment that already ships the package loses nothing.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="seatwise-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "seatwise"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+_MATERIALIZED: dict[tuple, object] = {}
+
+
+def materialize(df, name: str | None = None, scope: tuple = ()):
+    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not from the raw
+    input) and stops a table that several later steps read from being recomputed by each of
+    them. With a ``name`` and a ``scope`` (for example the input folder), the written table is
+    reused by later jobs of the same application that ask for the same name and scope.
+    """
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, name, *scope) if name else None
+    if key is not None and key in _MATERIALIZED:
+        return _MATERIALIZED[key]
+    checkpoint_dir(spark)
+    out = df.checkpoint(eager=True)
+    if key is not None:
+        _MATERIALIZED[key] = out
+    return out

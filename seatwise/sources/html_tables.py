@@ -129,5 +129,8 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
 
     Copies of a page (same page_id) are read once.
     """
+    from seatwise.session import ship_package
+
+    ship_package(pages.sparkSession)
     distinct = pages.dropDuplicates(["page_id"]).select("page_id", "list_pos", "html")
     return distinct.mapInPandas(_rows_of_pages, ROW_SCHEMA)
