@@ -197,6 +197,123 @@ SELECT b.entity_id, b.period_no, CAST(b.start_date - a.end_date AS INTEGER) AS g
 FROM imputed b JOIN imputed a ON a.entity_id = b.entity_id AND a.period_no = b.period_no - 1
 """
 
+PERIOD_BOUNDARY_EVENTS_SQL = _CHAIN + """
+SELECT group_key, entity_id, period_no, 'start' AS kind, start_date AS date FROM imputed
+UNION ALL
+SELECT group_key, entity_id, period_no, 'end' AS kind, end_date AS date FROM imputed
+"""
+TERM_DATE_CONFLICTS_SQL = _CHAIN + """
+, pairs AS (
+  SELECT term_no, term_start, term_end, count(*) AS positions FROM positions
+  GROUP BY term_no, term_start, term_end
+)
+SELECT p.term_no, p.term_start, p.term_end, p.positions,
+       EXISTS (SELECT 1 FROM term_fixes f WHERE f.term_no = p.term_no) AS fixed
+FROM pairs p
+WHERE (SELECT count(*) FROM pairs q WHERE q.term_no IS NOT DISTINCT FROM p.term_no) > 1
+"""
+MISSING_REGION_POSITIONS_SQL = _CHAIN + """
+SELECT entity_id, position_no, term_no FROM positions WHERE group_key IS NULL
+"""
+REPEATED_TERM_POSITIONS_SQL = _CHAIN + """
+SELECT entity_id, term_no, count(*) AS positions FROM positions GROUP BY entity_id, term_no
+HAVING count(*) > 1
+"""
+REVERSED_PERIODS_SQL = _CHAIN + """
+SELECT entity_id, period_no, group_key, start_date, end_date,
+       CASE WHEN end_date < start_date THEN 'reversed' ELSE 'zero_length' END AS kind
+FROM imputed WHERE end_date <= start_date
+"""
+COHORT_START_OUTLIERS_SQL = _CHAIN + """
+SELECT o.entity_id, o.period_no, o.first_term, o.start_date, o.term_start,
+       CAST(o.term_start - o.start_date AS INTEGER) AS days_early,
+       (SELECT count(*) FROM imputed i WHERE i.first_term = o.first_term AND i.start_imputed
+          AND i.start_date = o.start_date) AS spread
+FROM imputed o
+WHERE NOT o.start_imputed AND o.term_start IS NOT NULL AND o.term_start - o.start_date > 365
+"""
+IMPUTATION_SUMMARY_SQL = _CHAIN + """
+, terms AS (SELECT first_term AS term_no FROM imputed WHERE first_term IS NOT NULL
+            UNION SELECT last_term FROM imputed WHERE last_term IS NOT NULL)
+SELECT t.term_no,
+       (SELECT count(*) FROM imputed i WHERE i.first_term = t.term_no) AS starting,
+       (SELECT count(*) FROM imputed i WHERE i.first_term = t.term_no AND i.start_imputed) AS starts_imputed,
+       (SELECT count(*) FROM imputed i WHERE i.last_term = t.term_no) AS ending,
+       (SELECT count(*) FROM imputed i WHERE i.last_term = t.term_no AND i.end_imputed) AS ends_imputed
+FROM terms t
+"""
+REGION_TERM_COUNTS_SQL = _CHAIN + """
+SELECT group_key, CAST(t AS INTEGER) AS term_no, count(DISTINCT entity_id) AS members
+FROM (SELECT group_key, entity_id, unnest(range(first_term, last_term + 1)) AS t FROM imputed
+      WHERE group_key IS NOT NULL AND first_term IS NOT NULL AND last_term IS NOT NULL)
+GROUP BY group_key, t
+"""
+MULTI_REGION_MEMBERS_SQL = _CHAIN + """
+SELECT entity_id, any_value(family_name) AS family_name, count(DISTINCT group_key) AS regions,
+       list_sort(list(DISTINCT group_key)) AS groups
+FROM imputed WHERE group_key IS NOT NULL GROUP BY entity_id HAVING count(DISTINCT group_key) > 1
+"""
+CO_SERVICE_PAIRS_SQL = _CHAIN + """
+, known AS (SELECT * FROM imputed WHERE group_key IS NOT NULL AND start_date IS NOT NULL
+            AND end_date IS NOT NULL)
+SELECT a.group_key, a.entity_id AS entity_a, a.period_no AS period_a, b.entity_id AS entity_b,
+       b.period_no AS period_b,
+       CAST(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) + 1 AS INTEGER) AS shared_days
+FROM known a JOIN known b ON a.group_key = b.group_key
+ AND (a.entity_id < b.entity_id OR (a.entity_id = b.entity_id AND a.period_no < b.period_no))
+ AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+"""
+_DAYS = """
+, known AS (SELECT * FROM imputed WHERE group_key IS NOT NULL AND start_date IS NOT NULL
+            AND end_date IS NOT NULL)
+, ranges AS (SELECT group_key, min(start_date) AS lo, max(end_date) AS hi FROM known GROUP BY group_key)
+, days AS (SELECT group_key, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d, hi
+           FROM ranges)
+"""
+OVER_CAPACITY_SPANS_SQL = _CHAIN + _DAYS + """
+, counted AS (
+  SELECT d.group_key, d.d, (SELECT count(*) FROM known k WHERE k.group_key = d.group_key
+                              AND k.start_date <= d.d AND d.d <= k.end_date) AS n
+  FROM days d
+), hot AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY group_key ORDER BY d) AS INTEGER) AS grp
+           FROM counted WHERE n > 2)
+SELECT group_key, min(d) AS span_start, max(d) AS span_end, CAST(count(*) AS INTEGER) AS days,
+       max(n) AS max_concurrent
+FROM hot GROUP BY group_key, grp
+"""
+VACANCY_SPELLS_SQL = _CHAIN + _DAYS + """
+, counted AS (
+  SELECT d.group_key, d.d, d.hi, (SELECT count(*) FROM known k WHERE k.group_key = d.group_key
+                                    AND k.start_date <= d.d AND d.d < k.end_date) AS n
+  FROM days d
+), empty AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY group_key ORDER BY d) AS INTEGER) AS grp
+             FROM counted WHERE n = 0 AND d < hi)
+SELECT group_key, min(d) AS spell_start, max(d) AS spell_end, CAST(count(*) AS INTEGER) AS days
+FROM empty GROUP BY group_key, grp
+"""
+PROFILE_QUALITY_REPORT_SQL = _CHAIN + """
+, raw AS (SELECT CAST(CAST(loaded_at AS TIMESTAMP) AS DATE) AS load_date, count(*) AS n FROM profile_docs GROUP BY 1)
+, dist AS (SELECT CAST(loaded_at AS DATE) AS load_date,
+                  count(*) FILTER (WHERE reason = 'null') AS null_bodies,
+                  count(*) FILTER (WHERE reason = 'empty') AS empty_bodies,
+                  count(*) FILTER (WHERE reason = 'malformed') AS malformed,
+                  count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) AS distinct_rows
+           FROM classified GROUP BY 1)
+SELECT r.load_date, r.n AS rows, r.n - d.distinct_rows AS repeats, d.null_bodies, d.empty_bodies,
+       d.malformed, d.valid
+FROM raw r JOIN dist d ON r.load_date = d.load_date
+"""
+PROFILE_REVISION_LOG_SQL = _CHAIN + """
+, flagged AS (
+  SELECT v.*, v.updated_at < (SELECT max(e.updated_at) FROM valid e WHERE e.member_id = v.member_id
+                                AND e.loaded_at < v.loaded_at) AS late
+  FROM valid v
+)
+SELECT member_id, count(DISTINCT body) AS versions, min(updated_at) AS first_updated,
+       max(updated_at) AS last_updated, count(*) FILTER (WHERE late) AS late_arrivals
+FROM flagged GROUP BY member_id HAVING count(DISTINCT body) > 1
+"""
+
 #: Job name -> reference SQL.
 REFERENCE_SQL = {
     "profile_ingest": PROFILE_INGEST_SQL,
@@ -217,4 +334,18 @@ REFERENCE_SQL = {
     "region_first_terms": REGION_FIRST_TERMS_SQL,
     "longest_periods_top_k": LONGEST_PERIODS_TOP_K_SQL,
     "member_return_gaps": MEMBER_RETURN_GAPS_SQL,
+    "period_boundary_events": PERIOD_BOUNDARY_EVENTS_SQL,
+    "term_date_conflicts": TERM_DATE_CONFLICTS_SQL,
+    "missing_region_positions": MISSING_REGION_POSITIONS_SQL,
+    "repeated_term_positions": REPEATED_TERM_POSITIONS_SQL,
+    "reversed_periods": REVERSED_PERIODS_SQL,
+    "cohort_start_outliers": COHORT_START_OUTLIERS_SQL,
+    "imputation_summary": IMPUTATION_SUMMARY_SQL,
+    "region_term_counts": REGION_TERM_COUNTS_SQL,
+    "multi_region_members": MULTI_REGION_MEMBERS_SQL,
+    "co_service_pairs": CO_SERVICE_PAIRS_SQL,
+    "over_capacity_spans": OVER_CAPACITY_SPANS_SQL,
+    "vacancy_spells": VACANCY_SPELLS_SQL,
+    "profile_quality_report": PROFILE_QUALITY_REPORT_SQL,
+    "profile_revision_log": PROFILE_REVISION_LOG_SQL,
 }
