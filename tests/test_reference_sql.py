@@ -6,11 +6,12 @@ import os
 import duckdb
 import pytest
 
-from seatwise.plans import chronology, roster, tenure
+from seatwise.plans import chronology, tenure
+from seatwise.plans.chronology_sql import REFERENCE_SQL as CHRONOLOGY_SQL
 from seatwise.plans.tenure_sql import REFERENCE_SQL as TENURE_SQL
 
-JOBS = {**{n: getattr(tenure, n) for n in TENURE_SQL}}
-SQL = {**TENURE_SQL}
+JOBS = {**{n: getattr(tenure, n) for n in TENURE_SQL}, **{n: getattr(chronology, n) for n in CHRONOLOGY_SQL}}
+SQL = {**TENURE_SQL, **CHRONOLOGY_SQL}
 TABLES = ["profile_docs", "term_fixes", "page_words", "name_fixes", "roster_pages"]
 
 
@@ -44,7 +45,3 @@ def test_job_matches_reference_sql(spark, folder, name):
     assert df.columns == cols
     got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr)
     assert got == want
-
-
-def test_module_imports():
-    assert chronology and roster
