@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.text import fold_for_search, search_key
 from seatwise.operators import layout as L
+from seatwise.operators.learned import learn_column_bands
 from seatwise.session import materialize, ship_package
 from seatwise.sources.tables import read_table
 
@@ -160,3 +161,20 @@ def chronology_name_search(spark: SparkSession, base_dir: str, text: str = DEFAU
     t = ChronologyJobs(spark, base_dir).table
     return (t.where(search_key(F.col("member")).contains(needle))
             .select("doc_id", "page", "line_y", "member", "start_date"))
+
+
+def learned_column_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, column left edges learned from where cells start, with how often the fixed
+    bands put a body word in the same cell as the learned ones."""
+    jobs = ChronologyJobs(spark, base_dir)
+    bands = learn_column_bands(jobs.lined, jobs.words)
+    body = jobs.lined.where(F.col("font_size").isin(*L.BODY_SIZES)).join(bands, "doc_id")
+    def cell(start_end, end_start):
+        return (F.when(F.col("x") < start_end, F.lit("start_md"))
+                .when((F.col("x") >= end_start) & ~F.col("text").contains(")"), F.lit("end_text"))
+                .otherwise(F.lit("member")))
+    agree = body.groupBy("doc_id").agg(F.avg(
+        (cell(F.lit(L.START_BAND_END), F.lit(L.END_BAND_START))
+         == cell(F.col("member_x"), F.coalesce("end_x", F.lit(L.END_BAND_START)))).cast("double"))
+        .alias("agreement"))
+    return bands.join(agree, "doc_id", "left")

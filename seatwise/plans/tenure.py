@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals, periods as P, profiles as PR, reports as R
+from seatwise.operators.learned import evaluate_end_date_model, predict_missing_end_dates
 from seatwise.session import materialize
 from seatwise.sources.tables import read_table
 
@@ -296,3 +297,13 @@ def unbox_singletons(spark: SparkSession, base_dir: str) -> DataFrame:
         F.bool_and(is_null | (is_array & (size == 1))).alias("singleton"),
         F.count_if(~is_null).alias("documents"))
         .where(F.col("_has_array")).select("key_name", "singleton", "documents"))
+
+
+def learned_end_date_imputer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned end dates for every period whose end was filled by rule, beside the rule's date."""
+    return predict_missing_end_dates(ProfileJobs(spark, base_dir).imputed)
+
+
+def end_date_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out mean absolute error of the learned end dates and of the rule-based fill."""
+    return evaluate_end_date_model(ProfileJobs(spark, base_dir).imputed)
