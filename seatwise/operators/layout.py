@@ -20,8 +20,10 @@ from seatwise.functions.text import extract_first, remove_first, squish
 from seatwise.operators.scan import bucketed_fill_down, bucketed_next, bucketed_running_sum
 
 HEADER_FONT = "Serif-Bold"
-# A year heading: four digits with any number of asterisks on either side.
+# A year heading: four digits with any number of asterisks on either side. Only words made of
+# digits and asterisks can be part of one.
 HEADING_PATTERN = r"^\**\d{4}\**$"
+HEADING_WORD_PATTERN = r"^[*0-9]+$"
 # Font sizes of body text (entries) and of footnote markers within them; all other sizes are
 # footnote text. Compared exactly as doubles.
 BODY_SIZES = (12.0, 7.92)
@@ -53,10 +55,20 @@ def drop_last_page(words: DataFrame) -> DataFrame:
     return words.join(last, "doc_id").where(F.col("page") < F.col("_last_page")).drop("_last_page")
 
 
-def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
+def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN,
+                   word_pattern: str = HEADING_WORD_PATTERN) -> DataFrame:
     """(doc_id, page, y, heading_year) for every group of words at one exact (page, y) whose
-    texts, joined in word order without separator, form a year heading."""
-    groups = words.groupBy("doc_id", "page", "y").agg(
+    texts, joined in word order without separator, form a year heading.
+
+    A cheap aggregate first finds the groups made only of heading-like words (``word_pattern``);
+    only their few words are gathered and joined in order.
+    """
+    keys = ["doc_id", "page", "y"]
+    like = F.col("text").rlike(word_pattern)
+    candidates = (words.groupBy(*keys).agg(F.bool_and(like).alias("_all"))
+                  .where(F.col("_all")).drop("_all"))
+    cand_words = words.where(like).join(candidates, keys, "left_semi")
+    groups = cand_words.groupBy(*keys).agg(
         _ordered_join(F.collect_list(F.struct("word_no", "text")), "").alias("_joined"))
     return (groups.where(F.col("_joined").rlike(pattern))
             .select("doc_id", "page", "y",

@@ -51,7 +51,8 @@ def bucketed_fill_down(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     """Add ``{name: expr}`` filled down: the last non-NULL value at or before each row.
 
     Inside a bucket this is ``last(expr, ignorenulls)``; rows before a bucket's first value take
-    the last value of the nearest earlier bucket that has one.
+    the last value of the nearest earlier bucket that has one. ``order`` must be plain ascending
+    columns (they also form the ordering key of the per-bucket summary).
     """
     keys = list(keys)
     d = df.withColumn(_BUCKET, bucket)
@@ -59,11 +60,11 @@ def bucketed_fill_down(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         Window.unboundedPreceding, Window.currentRow)
     local = d.withColumns({f"_local_{n}": F.last(e, ignorenulls=True).over(within)
                            for n, e in cols.items()})
-    # A bucket's carry-out is its last non-NULL value in scan order.
-    ranked = d.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*keys, _BUCKET).orderBy(*order)))
-    carry = ranked.groupBy(*keys, _BUCKET).agg(*[
-        F.max_by(e, F.when(e.isNotNull(), F.col("_rank"))).alias(f"_out_{n}") for n, e in cols.items()])
+    # A bucket's carry-out is its last non-NULL value in scan order: a max_by whose ordering key
+    # is NULL for NULL values (max_by skips those), combined map-side like any aggregate.
+    carry = d.groupBy(*keys, _BUCKET).agg(*[
+        F.max_by(e, F.when(e.isNotNull(), F.struct(*order))).alias(f"_out_{n}")
+        for n, e in cols.items()])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = carry.select(*keys, _BUCKET, *[
         F.last(f"_out_{n}", ignorenulls=True).over(before).alias(f"_in_{n}") for n in cols])

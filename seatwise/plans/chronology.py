@@ -38,7 +38,7 @@ class ChronologyJobs:
 
     @cached_property
     def headed(self) -> DataFrame:
-        return self._table("headed_words", L.section_headers(self.words))
+        return L.section_headers(self.words)
 
     @cached_property
     def stripped(self) -> DataFrame:

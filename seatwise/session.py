@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,19 +83,23 @@ _MATERIALIZED: dict[tuple, object] = {}
 
 
 def materialize(df, name: str | None = None, scope: tuple = ()):
-    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+    """Write ``df`` as a Parquet table below the checkpoint folder and return a DataFrame that
+    reads it back.
 
     This cuts the lineage (a lost executor recomputes from the written files, not from the raw
     input) and stops a table that several later steps read from being recomputed by each of
-    them. With a ``name`` and a ``scope`` (for example the input folder), the written table is
-    reused by later jobs of the same application that ask for the same name and scope.
+    them. Being Parquet, later scans of it prune columns and push filters down. With a ``name`` and
+    a ``scope`` (for example the input folder), the written table is reused by later jobs of the
+    same application that ask for the same name and scope.
     """
     spark = df.sparkSession
     key = (spark.sparkContext.applicationId, name, *scope) if name else None
     if key is not None and key in _MATERIALIZED:
         return _MATERIALIZED[key]
-    checkpoint_dir(spark)
-    out = df.checkpoint(eager=True)
+    base = checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/tables/{name or 'table'}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     if key is not None:
         _MATERIALIZED[key] = out
     return out
