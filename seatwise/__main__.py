@@ -25,13 +25,17 @@ def main(argv=None) -> int:
     run.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
     run.add_argument("--master", default=None, help="local master such as local[8]; default: the "
                      "session the launcher (spark-submit) provides, else local[*]")
+    whole = sub.add_parser("pipeline", help="write every table of the batch pipeline")
+    whole.add_argument("--input", required=True)
+    whole.add_argument("--output", required=True)
+    whole.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
         for name, fn in sorted(registry.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job not in registry:
+    if args.command == "run" and args.job not in registry:
         parser.error(f"unknown job {args.job}")
     if args.master:
         spark = local_session(cores=args.master.removeprefix("local[").removesuffix("]"))
@@ -40,6 +44,12 @@ def main(argv=None) -> int:
 
         active = SparkSession.getActiveSession()
         spark = active or local_session()
+    if args.command == "pipeline":
+        from seatwise.plans.pipeline import run_pipeline
+
+        for name, path in run_pipeline(spark, args.input, args.output).items():
+            print(f"{name}: {path}")
+        return 0
     result = registry[args.job](spark, args.input)
     (write_report_csv if args.csv else write_table)(result, args.output)
     return 0

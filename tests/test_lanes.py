@@ -61,3 +61,52 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "u string, v string")
     got = sorted((r.node, r.component) for r in LN.connected_components(spark, df).collect())
     assert got == want
+
+
+def _walk_plain(rows):
+    """The lane walk written out directly from its definition, for comparison."""
+    rows = sorted(rows, key=lambda r: (-r[2].toordinal(), r[3] is None, r[0]))
+    seeds = [r for r in rows if r[3] is not None][:2]
+    slots = [[r[3], r[1]] for r in seeds]
+    result, status = {}, "ok"
+    for i, (entity, start, end, lane) in enumerate(rows):
+        if lane is not None:
+            for s in slots:
+                if s[0] == lane:
+                    s[1] = start
+            result[entity] = lane
+            continue
+        fit = [s for s in slots if end <= s[1]]
+        if len(fit) != 1:
+            status = "conflict" if not fit else "ambiguous"
+            for entity2, _, _, lane2 in rows[i:]:
+                result[entity2] = lane2
+            break
+        result[entity] = fit[0][0]
+        for s in slots:
+            if s[0] == fit[0][0]:
+                s[1] = start
+    return result, status
+
+
+def test_inference_matches_plain_walk(spark):
+    rnd = random.Random(11)
+    data, groups = [], {}
+    for g in range(12):
+        rows = []
+        for k in range(rnd.randint(1, 9)):
+            end = 2024 - rnd.randint(0, 80)
+            start = end - rnd.randint(1, 12)
+            lane = rnd.choice(["1", "2", None, None]) if end > 2010 else rnd.choice([None, None, None, "1"])
+            rows.append((f"g{g}e{k}", dt.date(start, 1, 1), dt.date(end, 1, 1), lane))
+        groups[f"G{g}"] = rows
+        data += [(f"G{g}", e, s.year, t.year, lane) for e, s, t, lane in rows]
+    got = {}
+    for r in LN.infer_lanes(_seeded(spark, data)).collect():
+        got.setdefault(r.group_key, ({}, set()))
+        got[r.group_key][0][r.entity_id] = r.lane
+        got[r.group_key][1].add(r.status)
+    for g, rows in groups.items():
+        want_lanes, want_status = _walk_plain(rows)
+        assert got[g][0] == want_lanes, g
+        assert got[g][1] == {want_status}, g
