@@ -42,10 +42,12 @@ POSITION_SCHEMA = T.StructType([
     ])),
 ])
 
-#: The declared profile document. Keys the jobs never use (relations, works, records) are not
-#: declared, so their possibly very long text is never materialised.
+#: The declared profile document. ``memberId`` is a VARIANT so that its JSON type can be checked
+#: (a number is not a member id); ``_corrupt`` receives the text of a body the parser could not
+#: read completely. Keys the jobs never use (relations, works, records) are not declared, so their
+#: possibly very long text is never materialised.
 PROFILE_SCHEMA = T.StructType([
-    T.StructField("memberId", T.StringType()),
+    T.StructField("memberId", T.VariantType()),
     T.StructField("givenName", T.StringType()),
     T.StructField("familyName", T.StringType()),
     T.StructField("honorifics", T.ArrayType(T.StringType())),
@@ -53,7 +55,9 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("birthYear", T.IntegerType()),
     T.StructField("positions", T.ArrayType(POSITION_SCHEMA)),
     T.StructField("updatedAt", T.StringType()),
+    T.StructField("_corrupt", T.StringType()),
 ])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 PROFILE_COLUMNS = ["file_path", "loaded_at", "member_id", "given_name", "family_name",
                    "updated_at", "n_positions", "n_seat_positions"]
@@ -69,11 +73,16 @@ def distinct_deliveries(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["file_path", "loaded_at"])
 
 
-def _member_id(body: Column) -> Column:
-    """``memberId`` when the body is syntactically valid JSON, an object, and the key holds a
-    JSON string (a number is not a member id). The strict parse is separate from the typed one
-    because the typed parser returns partial fields for a truncated document."""
-    mid = F.try_variant_get(F.try_parse_json(body), "$.memberId", "variant")
+def _member_id(body: Column, doc: Column) -> Column:
+    """``memberId`` when the body is a JSON object whose ``memberId`` is a JSON string.
+
+    A body the typed parser read completely is decided from its parsed ``memberId``. The typed
+    parser also flags bodies it could only read in part -- cut-off text, but also a field of an
+    unexpected type -- and only those are parsed again strictly (``try_parse_json``), which tells
+    the two apart. So nearly every body is parsed once.
+    """
+    strict = F.try_variant_get(F.try_parse_json(body), "$.memberId", "variant")
+    mid = F.when(doc.getField("_corrupt").isNull(), doc.getField("memberId")).otherwise(strict)
     return F.when(F.schema_of_variant(mid) == F.lit("STRING"), mid.cast("string"))
 
 
@@ -84,8 +93,9 @@ def parse_deliveries(docs: DataFrame) -> DataFrame:
     ``'null'``, ``'empty'`` (only white space) or ``'malformed'`` (not a JSON object with a
     non-empty string ``memberId``).
     """
-    parsed = distinct_deliveries(docs).withColumn("doc", F.from_json("body", PROFILE_SCHEMA))
-    member_id = _member_id(F.col("body"))
+    parsed = distinct_deliveries(docs).withColumn(
+        "doc", F.from_json("body", PROFILE_SCHEMA, _PARSE_OPTIONS))
+    member_id = _member_id(F.col("body"), F.col("doc"))
     reason = (F.when(F.col("body").isNull(), F.lit("null"))
               .when(F.col("body").rlike(r"^\s*$"), F.lit("empty"))
               .when(member_id.isNull() | (member_id == F.lit("")), F.lit("malformed")))
