@@ -50,7 +50,7 @@ class ChronologyJobs:
 
     @cached_property
     def footnotes(self) -> DataFrame:
-        return self._table("footnotes", L.footnotes(self.lined))
+        return L.footnotes(self.lined)
 
     @cached_property
     def records(self) -> DataFrame:
