@@ -2,7 +2,7 @@
 snapshots, coverage runs and overlapping pairs.
 
 Regions are few and can be very unequal in size, so nothing here runs a window or a join keyed by
-region alone. Sweeps use the two-level scan of :mod:`seatwise.operators.scan` with calendar years
+region alone. Sweeps use the two-level scan of :mod:`seatwise.operators.scan` with calendar months
 as buckets; interval joins add a year bucket to the join key (each interval is exploded over the
 years it spans, each point lives in one year), which turns a points-by-intervals comparison per
 region into many small per-year ones.
@@ -23,6 +23,12 @@ REPORT_COLUMNS = ["group_key", "date", "concurrent", "entity_id", "family_name",
                   "end_date", "first_term", "last_term", "start_imputed", "end_imputed"]
 
 
+def month_bucket(date: Column) -> Column:
+    """Scan bucket of a date: its calendar month (at most ~12 per year and region, so the per-bucket
+    summary stays tiny while a busy region is split into many small tasks)."""
+    return F.year(date) * 12 + F.month(date)
+
+
 def _as_date(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -51,7 +57,7 @@ def concurrency_sweep(periods: DataFrame, end_shift: int = 0) -> DataFrame:
     """
     events = period_events(periods, end_shift)
     order = [F.col("date"), F.col("delta"), F.col("entity_id"), F.col("period_no")]
-    swept = bucketed_running_sum(events, ["group_key"], order, F.year("date"),
+    swept = bucketed_running_sum(events, ["group_key"], order, month_bucket(F.col("date")),
                                  {"concurrent": F.col("delta").cast("long"),
                                   "event_no": F.lit(1).cast("long")})
     return swept.select(*SWEEP_COLUMNS)
@@ -115,7 +121,7 @@ def _daily_counts(events: DataFrame) -> DataFrame:
     """Net change per (region, date), pre-aggregated before the scan, then the running count:
     ``count`` holders from ``date`` until the next change, ``before`` on the day before."""
     daily = events.groupBy("group_key", "date").agg(F.sum("delta").cast("long").alias("delta"))
-    swept = bucketed_running_sum(daily, ["group_key"], [F.col("date")], F.year("date"),
+    swept = bucketed_running_sum(daily, ["group_key"], [F.col("date")], month_bucket(F.col("date")),
                                  {"count": F.col("delta")})
     return swept.withColumn("before", F.col("count") - F.col("delta"))
 
@@ -130,7 +136,7 @@ def _runs(daily: DataFrame, inside: Column, inside_before: Column, first: Column
     """
     opens = inside & (first | ~inside_before)
     marked = bucketed_running_sum(daily.withColumn("_opens", opens.cast("long")), ["group_key"],
-                                  [F.col("date")], F.year("date"), {"_run": F.col("_opens")})
+                                  [F.col("date")], month_bucket(F.col("date")), {"_run": F.col("_opens")})
     marked = marked.withColumn("_inside", inside)
     agg = [F.min(F.when(F.col("_inside"), F.col("date"))).alias("run_start"),
            F.min(F.when(~F.col("_inside"), F.col("date"))).alias("_stop"),
