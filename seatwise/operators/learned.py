@@ -68,13 +68,25 @@ def end_date_model(periods: DataFrame, min_examples: int = 5) -> tuple[DataFrame
     return per_term, overall
 
 
-def apply_end_date_model(periods: DataFrame, per_term: DataFrame, overall: DataFrame) -> DataFrame:
+def _next_starts(periods: DataFrame) -> DataFrame:
+    """Start of each member's following period (``period_no`` plus one), when it has one."""
+    return periods.select("entity_id", (F.col("period_no") - 1).alias("period_no"),
+                          F.col("start_date").alias("_next_start"))
+
+
+def apply_end_date_model(periods: DataFrame, per_term: DataFrame, overall: DataFrame,
+                         all_periods: DataFrame | None = None) -> DataFrame:
     """Predicted end: the period's last-term end moved by the learned offset, never before the
-    period's start."""
+    period's start and never after the start of the member's next period."""
     scored = periods.join(per_term.select("last_term", "term_offset"), "last_term", "left")
+    if all_periods is not None:
+        scored = scored.join(_next_starts(all_periods), ["entity_id", "period_no"], "left")
+    else:
+        scored = scored.withColumn("_next_start", F.lit(None).cast("date"))
     global_offset = overall.select("global_offset").scalar()
     offset = F.coalesce(F.col("term_offset"), global_offset)
     predicted = F.date_add(F.col("term_end"), offset.cast("int"))
+    predicted = F.least(predicted, F.col("_next_start"))
     predicted = F.when(F.col("start_date").isNotNull(), F.greatest(predicted, F.col("start_date"))).otherwise(predicted)
     return scored.withColumns({
         "predicted_end_date": predicted,
@@ -86,7 +98,7 @@ def predict_missing_end_dates(periods: DataFrame) -> DataFrame:
     """For every period whose end date was imputed: the rule-based end and the learned one."""
     per_term, overall = end_date_model(periods)
     missing = periods.where(F.col("end_imputed"))
-    return (apply_end_date_model(missing, per_term, overall)
+    return (apply_end_date_model(missing, per_term, overall, periods)
             .select("entity_id", "period_no", "group_key", "last_term", "term_end",
                     F.col("end_date").alias("rule_end_date"), "predicted_end_date", "basis"))
 
@@ -101,7 +113,7 @@ def evaluate_end_date_model(periods: DataFrame, holdout_share: float = 0.2, seed
     test = split.where(F.col("_holdout"))
     cohort = (split.where(~F.col("_holdout")).groupBy("last_term")
               .agg(F.min("end_date").alias("_cohort_end")))
-    scored = apply_end_date_model(test, per_term, overall).join(cohort, "last_term", "left")
+    scored = apply_end_date_model(test, per_term, overall, periods).join(cohort, "last_term", "left")
     rule = F.greatest(F.col("term_end"), F.col("_cohort_end"))
     return scored.agg(
         F.count(F.lit(1)).alias("examples"),

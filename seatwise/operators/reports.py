@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.scan import bucketed_running_sum
+from seatwise.operators.scan import bucketed_prior_max
 
 
 def departure_reason_counts(positions: DataFrame) -> DataFrame:
@@ -175,10 +175,11 @@ def surname_heavy_hitters(current: DataFrame, share: float = 0.005) -> DataFrame
 
 def late_arrival_flags(profiles: DataFrame) -> DataFrame:
     """Mark deliveries whose ``updated_at`` is older than that of a strictly earlier arrival of
-    the same member."""
-    earlier = (Window.partitionBy("member_id").orderBy(F.unix_micros("loaded_at"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    return profiles.withColumn("_late", F.col("updated_at") < F.max("updated_at").over(earlier))
+    the same member. The scan runs per (member, arrival day), so a member delivered very often is
+    still spread over many tasks."""
+    flagged = bucketed_prior_max(profiles, ["member_id"], F.unix_micros("loaded_at"),
+                                 F.to_date("loaded_at"), F.col("updated_at"), "_prior_newest")
+    return flagged.withColumn("_late", F.col("updated_at") < F.col("_prior_newest"))
 
 
 def profile_revision_log(profiles_with_body: DataFrame) -> DataFrame:
@@ -188,7 +189,3 @@ def profile_revision_log(profiles_with_body: DataFrame) -> DataFrame:
         F.min("updated_at").alias("first_updated"), F.max("updated_at").alias("last_updated"),
         F.count_if(F.coalesce("_late", F.lit(False))).alias("late_arrivals"))
         .where(F.col("versions") > 1))
-
-
-def running_count(df: DataFrame, keys, order, bucket, name: str) -> DataFrame:
-    return bucketed_running_sum(df, keys, order, bucket, {name: F.lit(1).cast("long")})

@@ -95,3 +95,23 @@ def bucketed_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
                            .otherwise(F.col(f"_local_{n}")) for n in cols})
     return out.drop(_BUCKET, "_rank", "_is_last", *[f"_local_{n}" for n in cols],
                     *[f"_next_{n}" for n in cols])
+
+
+def bucketed_prior_max(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column,
+                       value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows of the same key whose numeric ``order`` is
+    strictly smaller (NULL when there is none).
+
+    Inside a bucket this is a RANGE frame ending just before the row's own order value; earlier
+    buckets contribute their maximum through the per-bucket summary.
+    """
+    keys = list(keys)
+    d = df.withColumns({_BUCKET: bucket, "_order": order})
+    within = Window.partitionBy(*keys, _BUCKET).orderBy("_order").rangeBetween(
+        Window.unboundedPreceding, -1)
+    local = d.withColumn("_local", F.max(value).over(within))
+    totals = d.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_bucket_max"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, _BUCKET, F.max("_bucket_max").over(before).alias("_carry"))
+    out = _null_safe_join(local, carry, keys + [_BUCKET])
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop(_BUCKET, "_order", "_local", "_carry")

@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.scan import bucketed_fill_down, bucketed_next, bucketed_running_sum
+from seatwise.operators.scan import (bucketed_fill_down, bucketed_next, bucketed_prior_max,
+                                     bucketed_running_sum)
 
 
 def _frame(spark, n=400, seed=7):
@@ -41,3 +42,11 @@ def test_next_matches_lead(spark):
     want = df.withColumn("n", F.lead("s").over(w)).withColumn("ni", F.lead("id").over(w))
     assert (sorted(got.select("id", "n", "ni").collect())
             == sorted(want.select("id", "n", "ni").collect()))
+
+
+def test_prior_max_matches_range_window(spark):
+    df = _frame(spark).withColumn("t2", F.col("t") * 10 + (F.col("id") % 3))
+    got = bucketed_prior_max(df, ["k"], F.col("t2"), F.floor(F.col("t2") / 60), F.col("v"), "pm")
+    w = Window.partitionBy("k").orderBy("t2").rangeBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("pm", F.max("v").over(w))
+    assert sorted(got.select("id", "pm").collect()) == sorted(want.select("id", "pm").collect())
