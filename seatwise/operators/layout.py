@@ -75,13 +75,33 @@ def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN,
                     F.regexp_extract("_joined", r"\d{4}", 0).cast("int").alias("heading_year")))
 
 
+def by_page(words: DataFrame) -> DataFrame:
+    """Words hash-partitioned by (doc_id, page): the one shuffle of the word table. Every later
+    per-page, per-line and per-(page, y) step reuses this partitioning."""
+    return words.repartition("doc_id", "page")
+
+
+def mark_headings(paged: DataFrame, pattern: str = HEADING_PATTERN,
+                  word_pattern: str = HEADING_WORD_PATTERN) -> DataFrame:
+    """Add ``heading_year`` to the words of every (page, y) group that forms a year heading.
+
+    Computed with windows over (doc_id, page, y), which the page partitioning already clusters, so
+    no join back is needed; only heading-like words (``word_pattern``) are gathered.
+    """
+    group = Window.partitionBy("doc_id", "page", "y")
+    like = F.col("text").rlike(word_pattern)
+    gathered = F.collect_list(F.when(like, F.struct("word_no", "text"))).over(group)
+    all_like = F.min(like.cast("int")).over(group) == 1
+    joined = F.when(all_like, _ordered_join(gathered, ""))
+    year = F.when(joined.rlike(pattern), F.regexp_extract(joined, r"\d{4}", 0).cast("int"))
+    return paged.withColumn("heading_year", year)
+
+
 def section_headers(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
     """Every word (last page excluded) with the year of the latest heading at or before it in
     (page, word_no) order; words before a document's first heading get NULL."""
-    body = drop_last_page(words)
-    heads = heading_groups(body, pattern)
-    marked = body.join(heads, ["doc_id", "page", "y"], "left")
-    return bucketed_fill_down(marked, ["doc_id"], [F.col("page"), F.col("word_no")], F.col("page"),
+    marked = mark_headings(by_page(drop_last_page(words)), pattern)
+    return bucketed_fill_down(marked, ["doc_id"], [F.col("page"), F.col("word_no")], "page",
                               {"start_year": F.col("heading_year")}).drop("heading_year")
 
 
@@ -126,7 +146,7 @@ def footnotes(lined: DataFrame) -> DataFrame:
     lines = small.groupBy("doc_id", "page", "line_y").agg(
         _ordered_join(F.collect_list(F.struct("x", "word_no", "text")), " ").alias("text"))
     opens = F.col("text").rlike(r"^\d+ ").cast("long")
-    numbered = bucketed_running_sum(lines, ["doc_id"], _line_order(), F.col("page"),
+    numbered = bucketed_running_sum(lines, ["doc_id"], _line_order(), "page",
                                     {"footnote_no": opens})
     return numbered.groupBy("doc_id", "footnote_no").agg(
         _ordered_join(F.collect_list(F.struct("page", "line_y", "text")), " ").alias("footnote"))
@@ -155,7 +175,7 @@ def line_records(lined: DataFrame, start_band_end: int = START_BAND_END,
     lines = lines.select("doc_id", "page", "line_y", "start_year",
                          *[_cell(F.col("_words"), c).alias(c) for c in ("start_md", "member", "end_text")])
     is_note = F.col("member").rlike(r"^\(.+")
-    with_next = bucketed_next(lines, ["doc_id"], _line_order(), F.col("page"),
+    with_next = bucketed_next(lines, ["doc_id"], _line_order(), "page",
                               {"_next_member": F.col("member")})
     note = F.when(F.col("_next_member").rlike(r"^\(.+"), F.col("_next_member"))
     return (with_next.withColumn("note", note)
@@ -192,7 +212,7 @@ def undated_entries(records: DataFrame) -> DataFrame:
 def chronology(records: DataFrame, members: DataFrame, notes: DataFrame) -> DataFrame:
     """Dated entries: the start day is carried down within a document (across headings), dates
     are parsed as month-day-year, and the footnote whose number equals the marker is attached."""
-    filled = bucketed_fill_down(records, ["doc_id"], _line_order(), F.col("page"),
+    filled = bucketed_fill_down(records, ["doc_id"], _line_order(), "page",
                                 {"_md": F.col("start_md")})
     md = F.col("_md")
     has_space = md.contains(" ")
