@@ -14,7 +14,7 @@ from seatwise.session import materialize, ship_package
 from seatwise.sources.tables import read_table
 
 #: Default search text of :func:`chronology_name_search`.
-DEFAULT_SEARCH = "ost"
+DEFAULT_SEARCH = "Mottvik"
 
 
 class ChronologyJobs:
