@@ -164,8 +164,10 @@ def chronology_name_search(spark: SparkSession, base_dir: str, text: str = DEFAU
 
 
 def learned_column_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document, column left edges learned from where cells start, with how often the fixed
-    bands put a body word in the same cell as the learned ones."""
+    """Per document, column left edges learned from where cells start.
+
+    ``agreement`` is the share of body words that the fixed bands put in the same cell as the
+    learned ones."""
     jobs = ChronologyJobs(spark, base_dir)
     bands = learn_column_bands(jobs.lined, jobs.words)
     body = jobs.lined.where(F.col("font_size").isin(*L.BODY_SIZES)).join(bands, "doc_id")
