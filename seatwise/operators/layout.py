@@ -57,11 +57,12 @@ def drop_last_page(words: DataFrame) -> DataFrame:
 
 def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN,
                    word_pattern: str = HEADING_WORD_PATTERN) -> DataFrame:
-    """(doc_id, page, y, heading_year) for every group of words at one exact (page, y) whose
-    texts, joined in word order without separator, form a year heading.
+    """(doc_id, page, y, heading_year, last_word_no) for every group of words at one exact
+    (page, y) whose texts, joined in word order without separator, form a year heading.
 
-    A cheap aggregate first finds the groups made only of heading-like words (``word_pattern``);
-    only their few words are gathered and joined in order.
+    A cheap aggregate (combined map-side, so it ships about one row per printed line) first finds
+    the groups made only of heading-like words (``word_pattern``); only their few words are then
+    gathered and joined in order.
     """
     keys = ["doc_id", "page", "y"]
     like = F.col("text").rlike(word_pattern)
@@ -69,40 +70,50 @@ def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN,
                   .where(F.col("_all")).drop("_all"))
     cand_words = words.where(like).join(candidates, keys, "left_semi")
     groups = cand_words.groupBy(*keys).agg(
-        _ordered_join(F.collect_list(F.struct("word_no", "text")), "").alias("_joined"))
+        _ordered_join(F.collect_list(F.struct("word_no", "text")), "").alias("_joined"),
+        F.max("word_no").alias("last_word_no"))
     return (groups.where(F.col("_joined").rlike(pattern))
-            .select("doc_id", "page", "y",
-                    F.regexp_extract("_joined", r"\d{4}", 0).cast("int").alias("heading_year")))
+            .select(*keys,
+                    F.regexp_extract("_joined", r"\d{4}", 0).cast("int").alias("heading_year"),
+                    "last_word_no"))
 
 
 def by_page(words: DataFrame) -> DataFrame:
     """Words hash-partitioned by (doc_id, page): the one shuffle of the word table. Every later
-    per-page, per-line and per-(page, y) step reuses this partitioning."""
+    per-page and per-line step reuses this partitioning."""
     return words.repartition("doc_id", "page")
 
 
-def mark_headings(paged: DataFrame, pattern: str = HEADING_PATTERN,
-                  word_pattern: str = HEADING_WORD_PATTERN) -> DataFrame:
-    """Add ``heading_year`` to the words of every (page, y) group that forms a year heading.
+def _heading_carry(body: DataFrame, heads: DataFrame) -> DataFrame:
+    """(doc_id, page, carry_year): the year of the latest heading on an earlier page.
 
-    Computed with windows over (doc_id, page, y), which the page partitioning already clusters, so
-    no join back is needed; only heading-like words (``word_pattern``) are gathered.
+    Built from the distinct pages (a two-column aggregate) and the few heading groups, then scanned
+    over each document's pages; it never touches the full word rows.
     """
-    group = Window.partitionBy("doc_id", "page", "y")
-    like = F.col("text").rlike(word_pattern)
-    gathered = F.collect_list(F.when(like, F.struct("word_no", "text"))).over(group)
-    all_like = F.min(like.cast("int")).over(group) == 1
-    joined = F.when(all_like, _ordered_join(gathered, ""))
-    year = F.when(joined.rlike(pattern), F.regexp_extract(joined, r"\d{4}", 0).cast("int"))
-    return paged.withColumn("heading_year", year)
+    pages = body.select("doc_id", "page").distinct()
+    last_on_page = heads.groupBy("doc_id", "page").agg(
+        F.max_by("heading_year", "last_word_no").alias("_page_year"))
+    earlier = Window.partitionBy("doc_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    return (pages.join(last_on_page, ["doc_id", "page"], "left")
+            .select("doc_id", "page", F.last("_page_year", ignorenulls=True).over(earlier).alias("carry_year")))
 
 
 def section_headers(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
     """Every word (last page excluded) with the year of the latest heading at or before it in
-    (page, word_no) order; words before a document's first heading get NULL."""
-    marked = mark_headings(by_page(drop_last_page(words)), pattern)
-    return bucketed_fill_down(marked, ["doc_id"], [F.col("page"), F.col("word_no")], "page",
-                              {"start_year": F.col("heading_year")}).drop("heading_year")
+    (page, word_no) order; words before a document's first heading get NULL.
+
+    The full word rows are shuffled once, by page; headings and the year carried in from earlier
+    pages come from small side tables joined by broadcast.
+    """
+    body = drop_last_page(words)
+    heads = heading_groups(body, pattern)
+    marked = by_page(body).join(heads.drop("last_word_no"), ["doc_id", "page", "y"], "left")
+    within = Window.partitionBy("doc_id", "page").orderBy("word_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = marked.withColumn("_local", F.last("heading_year", ignorenulls=True).over(within))
+    carried = local.join(_heading_carry(body, heads), ["doc_id", "page"], "left")
+    return (carried.withColumn("start_year", F.coalesce("_local", "carry_year"))
+            .drop("heading_year", "_local", "carry_year"))
 
 
 def strip_furniture(headed: DataFrame, header_font: str = HEADER_FONT,
