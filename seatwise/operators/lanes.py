@@ -6,25 +6,14 @@ predecessors, and finally read as chains of successions and lineages.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seatwise.operators.intervals import _as_date, active_on
 from seatwise.operators.scan import bucketed_next
 
 SEEDED_COLUMNS = ["entity_id", "period_no", "group_key", "start_date", "end_date",
                   "family_name", "lane"]
-INFERRED_SCHEMA = T.StructType([
-    T.StructField("group_key", T.StringType()),
-    T.StructField("entity_id", T.StringType()),
-    T.StructField("period_no", T.LongType()),
-    T.StructField("start_date", T.DateType()),
-    T.StructField("end_date", T.DateType()),
-    T.StructField("lane", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
 
 
 def seed_lanes(periods: DataFrame, roster: DataFrame, on="2024-04-11") -> DataFrame:
@@ -40,61 +29,75 @@ def seed_lanes(periods: DataFrame, roster: DataFrame, on="2024-04-11") -> DataFr
     return periods.join(matches, ["entity_id", "period_no"], "left").select(*SEEDED_COLUMNS)
 
 
-def walk_lanes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pass lanes backwards through one region's periods, latest end first.
-
-    The first two labelled rows define the lanes, each with a frontier at that row's start. A
-    labelled row moves its lane's frontier to its start. An unlabelled row fits a lane when it ends
-    on or before that lane's frontier: with one fit it takes the lane and moves the frontier; with
-    two the walk stops as 'ambiguous'; with none, as 'conflict'. Rows from the stop on keep their
-    seeded lane.
-    """
-    rows = rows.sort_values(["end_date", "_unlabelled", "entity_id", "period_no"],
-                            ascending=[False, True, True, True], kind="mergesort")
-    lanes = rows["lane"].tolist()
-    starts = rows["start_date"].tolist()
-    ends = rows["end_date"].tolist()
-    seeds = [i for i, lane in enumerate(lanes) if lane is not None][:2]
-    occupied = [[lanes[i], starts[i]] for i in seeds]
-    status = "ok"
-    for i, lane in enumerate(lanes):
-        if lane is not None:
-            for slot in occupied:
-                if slot[0] == lane:
-                    slot[1] = starts[i]
-            continue
-        fits = [slot for slot in occupied
-                if slot[1] is not None and ends[i] is not None and ends[i] <= slot[1]]
-        if not fits:
-            status = "conflict"
-            break
-        if len(fits) == 2:
-            status = "ambiguous"
-            break
-        lanes[i] = fits[0][0]
-        for slot in occupied:
-            if slot[0] == lanes[i]:
-                slot[1] = starts[i]
-    out = rows.drop(columns=["_unlabelled"]).copy()
-    out["lane"] = lanes
-    out["status"] = status
-    return out[[f.name for f in INFERRED_SCHEMA.fields]]
+_OK, _AMBIGUOUS, _CONFLICT = 0, 1, 2
+
+
+def _walk(rows, slots):
+    """Fold over one region's sorted rows; the state holds both lanes' frontiers, the walk status
+    and the lane given to each row so far."""
+    has1, has2 = F.size(slots) >= 1, F.size(slots) >= 2
+    lane1, lane2 = slots[0]["lane"], slots[1]["lane"]
+
+    def step(acc, r):
+        running = acc["status"] == _OK
+        labelled = r["lane"].isNotNull()
+        fit1 = has1 & F.coalesce(r["end_date"] <= acc["f1"], F.lit(False))
+        fit2 = has2 & F.coalesce(r["end_date"] <= acc["f2"], F.lit(False))
+        fits = fit1.cast("int") + fit2.cast("int")
+        chosen = F.when(fit1, lane1).otherwise(lane2)
+        # The lane whose frontier this row moves: its own label, or the one lane it fits.
+        moved = F.when(labelled, r["lane"]).when(fits == 1, chosen)
+        act = running & (labelled | (fits == 1))
+        new_f1 = F.when(act & has1 & (lane1 == moved), r["start_date"]).otherwise(acc["f1"])
+        new_f2 = F.when(act & has2 & (lane2 == moved), r["start_date"]).otherwise(acc["f2"])
+        status = (F.when(~running | labelled, acc["status"])
+                  .when(fits == 0, F.lit(_CONFLICT)).when(fits == 2, F.lit(_AMBIGUOUS))
+                  .otherwise(acc["status"]))
+        lane = F.when(running & ~labelled & (fits == 1), chosen).otherwise(r["lane"])
+        return F.struct(new_f1.alias("f1"), new_f2.alias("f2"), status.alias("status"),
+                        F.array_append(acc["lanes"], lane).alias("lanes"))
+
+    start = F.struct(F.when(has1, slots[0]["start_date"]).alias("f1"),
+                     F.when(has2, slots[1]["start_date"]).alias("f2"),
+                     F.lit(_OK).alias("status"),
+                     F.array().cast("array<string>").alias("lanes"))
+    return F.aggregate(rows, start, step)
 
 
 def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
-    """Lanes inferred region by region for periods ending after ``since``.
-
-    The walk is sequential within a region, so each region is one ``applyInPandas`` group. The
-    groups are bounded: only periods ending after ``since`` take part, and a region with two seats
-    sees a bounded number of successive holders in that time.
+    """Lanes passed backwards through each region's periods that end after ``since``.
+
+    The walk goes from the latest end to the earliest (labelled rows first on ties, then entity
+    and period). The first two labelled rows define the lanes, each with a frontier at that row's
+    start. A labelled row moves its lane's frontier to its start. An unlabelled row fits a lane when
+    it ends on or before that lane's frontier: with one fit it takes the lane and moves the
+    frontier; with two the walk stops as 'ambiguous'; with none, as 'conflict'. Rows from the stop
+    on keep their seeded lane.
+
+    The walk is sequential within a region, so it runs as a JVM-side fold (``aggregate``) over the
+    region's rows gathered in walk order; regions run in parallel. A region's rows are bounded:
+    only periods ending after ``since`` take part, and two seats see a bounded number of successive
+    holders in that time.
     """
-    from seatwise.session import ship_package
-
-    ship_package(seeded.sparkSession)
-    kept = (seeded.where(F.col("group_key").isNotNull() & (F.col("end_date") > _as_date(since)))
-            .select("group_key", "entity_id", "period_no", "start_date", "end_date", "lane",
-                    F.col("lane").isNull().alias("_unlabelled")))
-    return kept.groupBy("group_key").applyInPandas(walk_lanes, INFERRED_SCHEMA)
+    kept = seeded.where(F.col("group_key").isNotNull() & (F.col("end_date") > _as_date(since)))
+    key = F.struct(
+        (-F.datediff("end_date", F.lit("1970-01-01").cast("date"))).alias("k_end"),
+        F.col("lane").isNull().alias("k_unlabelled"),
+        F.col("entity_id").alias("k_entity"), F.col("period_no").alias("k_period"),
+        "entity_id", "period_no", "start_date", "end_date", "lane")
+    grouped = kept.groupBy("group_key").agg(F.array_sort(F.collect_list(key)).alias("rows"))
+    slots = F.slice(F.filter(F.col("rows"), lambda r: r["lane"].isNotNull()), 1, 2)
+    walked = grouped.withColumn("_walk", _walk(F.col("rows"), slots))
+    status = (F.when(F.col("_walk.status") == _OK, F.lit("ok"))
+              .when(F.col("_walk.status") == _AMBIGUOUS, F.lit("ambiguous"))
+              .otherwise(F.lit("conflict")))
+    exploded = walked.select("group_key", status.alias("status"),
+                             F.posexplode("rows").alias("_i", "row"), "_walk")
+    return exploded.select(
+        "group_key", F.col("row.entity_id").alias("entity_id"),
+        F.col("row.period_no").alias("period_no"), F.col("row.start_date").alias("start_date"),
+        F.col("row.end_date").alias("end_date"),
+        F.get(F.col("_walk.lanes"), F.col("_i")).alias("lane"), "status")
 
 
 def lane_coverage(lanes: DataFrame) -> DataFrame:
