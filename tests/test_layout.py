@@ -72,3 +72,12 @@ def test_member_cell_markers(spark):
     got = rows(L.parse_member_cells(recs, fixes), "line_y", "name", "party", "state", "marker")
     assert got == [(1, "Doe, Jo 1st", "A", "QA", 2), (2, "Doe, Jo 1st", "A", "QA", None),
                    (3, "Quellmont, Arvid B.", "Q/X", "ZZ", 3)]
+
+
+def test_learned_bands_find_the_printed_columns(spark):
+    from seatwise.operators.learned import learn_column_bands
+
+    words = _words(spark, doc_ids=(3,))
+    lined = L.cluster_lines(L.strip_furniture(L.section_headers(words), header_font="Bold"))
+    bands = learn_column_bands(lined, words).collect()
+    assert [(b.doc_id, b.start_x, b.member_x, b.end_x) for b in bands] == [(3, 72, 150, 414)]
