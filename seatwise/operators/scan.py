@@ -2,14 +2,15 @@
 
 A window partitioned only by a low-cardinality key (a region, a document) sends every row of that
 key to one task; one region or document holding a third of the data would then be a single task.
-These helpers split each key's ordered rows into buckets that follow the order (a year, a page):
-the scan runs inside each (key, bucket), and a small per-bucket summary, itself scanned over the
-buckets, supplies what came before. Each bucket is a separate task, and the summary has one row
-per (key, bucket).
-
-The bucket must be non-decreasing in the scan order within a key. Passing the bucket as the name of an existing column (for example ``"page"``) lets the
-per-bucket windows reuse a partitioning by (keys, bucket) that the input already has, so the scan
-adds no shuffle of the full input; the per-bucket summary is small and joins back by broadcast.
+These helpers split each key's ordered rows into buckets that follow the order (a month, a
+page): the scan runs inside each (key, bucket), and a small per-bucket summary, itself scanned over
+the buckets, supplies what came before. Each bucket is a separate task, and the summary has one
+row per (key, bucket).
+
+The bucket must be non-decreasing in the scan order within a key. Passing the bucket as the name
+of an existing column (for example ``"page"``) lets the per-bucket windows reuse a partitioning by
+(keys, bucket) that the input already has, so the scan adds no shuffle of the full input; the
+per-bucket summary is small and joins back by broadcast.
 """
 
 from __future__ import annotations
