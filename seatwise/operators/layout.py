@@ -4,10 +4,11 @@ Input is one row per word with its document, page, position, font and extraction
 find year headings, strip page furniture, cluster words into lines despite small vertical jitter,
 split lines into cells by column bands, and assemble footnotes and dated entries.
 
-Pages are the unit of parallelism: per-page windows are small and independent. Where a value
-must flow across pages (the current year heading, the footnote count, the next line, the last
-start day) the two-level scans of :mod:`seatwise.operators.scan` carry it, with the page as
-bucket. A single long document therefore never becomes a single task.
+Pages are the unit of parallelism: the word rows are shuffled once, by (document, page), and every
+per-page or per-line step reuses that partitioning. Where a value must flow across pages, a small
+side table carries it: the year of the latest heading on an earlier page, or the two-level scans of
+:mod:`seatwise.operators.scan` with the page as bucket (the footnote count, the next line, the last
+start day). A single long document therefore never becomes a single task.
 """
 
 from __future__ import annotations
