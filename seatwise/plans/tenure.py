@@ -80,7 +80,9 @@ class ProfileJobs:
 
     @cached_property
     def points(self) -> DataFrame:
-        return intervals.over_capacity_points(self.sweep, CAPACITY)
+        """Written once: usually small, and the written file's size lets the planner broadcast it
+        into the overlap join up front (beyond the broadcast limit it plans a shuffle join)."""
+        return self._table("over_capacity_points", intervals.over_capacity_points(self.sweep, CAPACITY))
 
     @cached_property
     def horizon(self):

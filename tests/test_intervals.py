@@ -100,3 +100,13 @@ def test_co_service_pairs_match_all_pairs(spark):
                 shared = (min(D(ta), D(tb)) - max(D(sa), D(sb))).days + 1
                 want.append((ga, a, 1, b, 1, shared))
     assert rows(I.co_service_pairs(periods)) == sorted(want, key=repr)
+
+
+def test_report_keeps_uncovered_points_once(spark):
+    periods = _periods(spark, [("p", "QA", "2001-01-01", "2002-01-01"), ("q", "QA", "2001-06-01", "2003-01-01")])
+    points = spark.createDataFrame([("QA", 1, D("2001-07-01"), 3), ("QA", 2, D("2005-01-01"), 3),
+                                    ("QZ", 1, D("2001-07-01"), 3)],
+                                   "group_key string, event_no long, date date, concurrent long")
+    got = rows(I.overlap_report(points, periods), "group_key", "date", "entity_id")
+    assert got == sorted([("QA", D("2001-07-01"), "p"), ("QA", D("2001-07-01"), "q"),
+                          ("QA", D("2005-01-01"), None), ("QZ", D("2001-07-01"), None)], key=repr)
