@@ -189,3 +189,17 @@ def profile_revision_log(profiles_with_body: DataFrame) -> DataFrame:
         F.min("updated_at").alias("first_updated"), F.max("updated_at").alias("last_updated"),
         F.count_if(F.coalesce("_late", F.lit(False))).alias("late_arrivals"))
         .where(F.col("versions") > 1))
+
+
+def term_calendar_gaps(calendar: DataFrame) -> DataFrame:
+    """Consecutive terms whose dates do not meet: the latest end of term n against the earliest
+    start of term n + 1 (a NULL on either side counts as not meeting). A self-join on the term
+    number, so no window runs over the whole calendar."""
+    bounds = calendar.groupBy("term_no").agg(F.min("term_start").alias("term_start"),
+                                             F.max("term_end").alias("term_end"))
+    nxt = bounds.select((F.col("term_no") - 1).alias("term_no"),
+                        F.col("term_start").alias("next_term_start"))
+    joined = bounds.join(nxt, "term_no")
+    return (joined.where(~F.col("term_end").eqNullSafe(F.col("next_term_start")))
+            .select("term_no", "term_end", "next_term_start",
+                    F.datediff("next_term_start", "term_end").cast("int").alias("gap_days")))

@@ -309,3 +309,8 @@ def learned_end_date_imputer(spark: SparkSession, base_dir: str) -> DataFrame:
 def end_date_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out mean absolute error of the learned end dates and of the rule-based fill."""
     return evaluate_end_date_model(ProfileJobs(spark, base_dir).imputed)
+
+
+def term_calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive terms whose dates do not meet in the fixed calendar."""
+    return R.term_calendar_gaps(ProfileJobs(spark, base_dir).calendar)

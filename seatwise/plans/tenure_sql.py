@@ -313,6 +313,12 @@ SELECT member_id, count(DISTINCT body) AS versions, min(updated_at) AS first_upd
        max(updated_at) AS last_updated, count(*) FILTER (WHERE late) AS late_arrivals
 FROM flagged GROUP BY member_id HAVING count(DISTINCT body) > 1
 """
+TERM_CALENDAR_GAPS_SQL = _CHAIN + """
+SELECT a.term_no, a.term_end, b.term_start AS next_term_start,
+       CAST(b.term_start - a.term_end AS INTEGER) AS gap_days
+FROM bounds a JOIN bounds b ON b.term_no = a.term_no + 1
+WHERE a.term_end IS DISTINCT FROM b.term_start
+"""
 
 #: Job name -> reference SQL.
 REFERENCE_SQL = {
@@ -348,4 +354,5 @@ REFERENCE_SQL = {
     "vacancy_spells": VACANCY_SPELLS_SQL,
     "profile_quality_report": PROFILE_QUALITY_REPORT_SQL,
     "profile_revision_log": PROFILE_REVISION_LOG_SQL,
+    "term_calendar_gaps": TERM_CALENDAR_GAPS_SQL,
 }

@@ -63,3 +63,14 @@ def test_term_fixes_replace_only_given_dates(spark):
     got = rows(P.term_calendar(positions, fixes))
     assert got == sorted([(1, D("2001-01-03"), D("2003-01-04")), (2, D("2003-01-03"), D("2005-01-03"))],
                          key=repr)
+
+
+def test_term_calendar_gaps(spark):
+    from seatwise.operators.reports import term_calendar_gaps
+
+    cal = spark.createDataFrame([(1, D("2001-01-03"), D("2003-01-03")), (2, D("2003-01-03"), D("2005-01-03")),
+                                 (2, D("2003-01-04"), None), (3, D("2005-01-05"), D("2007-01-03")),
+                                 (4, None, D("2009-01-03"))],
+                                "term_no int, term_start date, term_end date")
+    got = rows(term_calendar_gaps(cal))
+    assert got == sorted([(2, D("2005-01-03"), D("2005-01-05"), 2), (3, D("2007-01-03"), None, None)], key=repr)
