@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a typed table (Parquet) that later jobs read back with its schema."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a typed table (Parquet) that later jobs read back with its schema. By default an
+    existing ``path`` is an error rather than replaced."""
     df.write.mode(mode).parquet(path)
 
 
@@ -31,8 +32,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a CSV report with a header; missing values are written as ``NA``."""
+def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV report with a header; missing values are written as ``NA``. By default an
+    existing ``path`` is an error rather than replaced."""
     (csv_ready(df).write.mode(mode)
      .option("header", True).option("nullValue", "NA").option("emptyValue", "")
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
