@@ -25,7 +25,7 @@ def main(argv=None) -> int:
     run.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
     run.add_argument("--master", default=None, help="local master such as local[8]; default: the "
                      "session the launcher (spark-submit) provides, else local[*]")
-    whole = sub.add_parser("pipeline", help="write every table of the batch pipeline")
+    whole = sub.add_parser("write-all", help="write every table the batch jobs produce")
     whole.add_argument("--input", required=True)
     whole.add_argument("--output", required=True)
     whole.add_argument("--master", default=None)
@@ -44,10 +44,10 @@ def main(argv=None) -> int:
 
         active = SparkSession.getActiveSession()
         spark = active or local_session()
-    if args.command == "pipeline":
-        from seatwise.plans.pipeline import run_pipeline
+    if args.command == "write-all":
+        from seatwise.plans.write_all import write_all_tables
 
-        for name, path in run_pipeline(spark, args.input, args.output).items():
+        for name, path in write_all_tables(spark, args.input, args.output).items():
             print(f"{name}: {path}")
         return 0
     result = registry[args.job](spark, args.input)

@@ -1,4 +1,4 @@
-"""The whole batch pipeline: every table the jobs produce, written once below one folder.
+"""Every table the batch jobs produce, written once below one folder.
 
 Typed tables are Parquet (read back with their schema by later runs); the three reports meant for
 people -- the overlap report, the chronology and the roster -- are also written as CSV.
@@ -17,7 +17,7 @@ from seatwise.plans.roster import LaneJobs
 from seatwise.sources.sinks import write_report_csv, write_table
 
 
-def run_pipeline(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+def write_all_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write every table and return ``{table: path}``."""
     jobs = LaneJobs(spark, base_dir)
     chron = chronology.ChronologyJobs(spark, base_dir)

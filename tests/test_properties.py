@@ -33,7 +33,7 @@ def _random_positions(spark, seed, n_entities=25):
                                        "term_start date, term_end date")
 
 
-def _pipeline(positions, spark):
+def _periods_of(positions, spark):
     fixes = spark.createDataFrame([], "term_no int, term_start date, term_end date")
     periods = P.service_periods(positions, P.term_calendar(positions, fixes))
     names = positions.select(F.col("entity_id").alias("member_id"), F.upper("entity_id").alias("family_name")).distinct()
@@ -42,9 +42,9 @@ def _pipeline(positions, spark):
 
 def test_order_and_partitioning_do_not_matter(spark):
     positions = _random_positions(spark, 1)
-    _, a = _pipeline(positions, spark)
+    _, a = _periods_of(positions, spark)
     shuffled = positions.orderBy(F.rand(3)).repartition(7)
-    _, b = _pipeline(shuffled, spark)
+    _, b = _periods_of(shuffled, spark)
     assert rows(a) == rows(b)
     assert rows(I.concurrency_sweep(a)) == rows(I.concurrency_sweep(b))
 
@@ -54,7 +54,7 @@ def test_each_position_in_one_period_and_known_dates_survive(spark):
     marked = P.mark_periods(positions)
     assert marked.count() == positions.count()
     assert marked.where(F.col("period_no") < 1).count() == 0
-    periods, imputed = _pipeline(positions, spark)
+    periods, imputed = _periods_of(positions, spark)
     per_entity = {r.entity_id: r.n for r in marked.groupBy("entity_id").agg(F.max("period_no").alias("n")).collect()}
     assert sum(per_entity.values()) == periods.count()
     before = {(r.entity_id, r.period_no): r for r in periods.collect()}
@@ -67,7 +67,7 @@ def test_each_position_in_one_period_and_known_dates_survive(spark):
 
 
 def test_sweep_balances(spark):
-    _, imputed = _pipeline(_random_positions(spark, 4), spark)
+    _, imputed = _periods_of(_random_positions(spark, 4), spark)
     sweep = I.concurrency_sweep(imputed)
     last = {r.group_key: r.concurrent for r in sweep.groupBy("group_key").agg(
         F.max_by("concurrent", "event_no").alias("concurrent")).collect()}
