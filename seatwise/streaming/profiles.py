@@ -126,6 +126,16 @@ def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
     return process
 
 
+def upsert_deliveries(tables: ProfileStreamTables, deliveries: DataFrame, batch_id: int,
+                      fixes: DataFrame | None = None) -> None:
+    """Merge one batch of deliveries into the tables, outside of a stream.
+
+    Batch ids must increase from one call to the next; calling again with the same id and the same
+    deliveries (a re-run after a failure) leaves the tables as one call would.
+    """
+    _process_batch(tables, fixes)(deliveries, batch_id)
+
+
 def start_profile_stream(stream: DataFrame, tables: ProfileStreamTables,
                          fixes: DataFrame | None = None, available_now: bool = True):
     """Start the ingestion query; with ``available_now`` it processes what has landed and stops."""

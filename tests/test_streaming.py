@@ -62,11 +62,10 @@ def test_stream_with_restart_equals_batch(spark):
 def test_replayed_batch_adds_nothing(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     tables = SP.ProfileStreamTables(os.path.join(root, "tables"))
-    process = SP._process_batch(tables, None)
     for batch_id, data in enumerate(_chunks()):
         batch = spark.createDataFrame(data, "file_path string, loaded_at timestamp, body string")
-        process(batch, batch_id)
-        process(batch, batch_id)  # the same micro-batch again, as after a failure
+        SP.upsert_deliveries(tables, batch, batch_id)
+        SP.upsert_deliveries(tables, batch, batch_id)  # the same batch again, as after a failure
     assert rows(SP.quarantined(tables, spark), "file_path") == [("x1",), ("x2",)]
     revisions = tables.read_revisions(spark)
     assert revisions.count() == revisions.select("file_path", "loaded_at").distinct().count() == 4
