@@ -7,29 +7,46 @@ data: with too many values it lets more through, and the join that follows still
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of a filter by default (2 MB); at most 2 ** 28 are sensible.
 FILTER_BITS = 1 << 24
 
 
-def broadcast_filter(values: DataFrame, column: str | Column, bits: int = FILTER_BITS) -> Broadcast:
+#: Bits of the bitmap that one group on the cluster puts together.
+_PIECE_BITS = 1 << 21
+
+
+def broadcast_filter(values: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
     """Build the filter of a column on the cluster and send it to every task.
 
-    Only 64-bit words of the bitmap reach the driver, ``bits / 64`` at most.
+    Only the finished bitmap reaches the driver, in pieces of a quarter of a megabyte.
     """
-    column = F.col(column) if isinstance(column, str) else column
-    place = F.pmod(column, F.lit(bits))
-    words = (values.where(column.isNotNull()).select(place.alias("place"))
-             .groupBy(F.shiftright("place", 6).cast("int").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("set"))
-             .toPandas())
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)
-    return values.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+    def pack(key: tuple[pa.Scalar, ...],
+             batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = np.zeros(min(bits, _PIECE_BITS) // 64, np.int64)
+        for batch in batches:
+            words[batch.column("word").to_numpy() % len(words)] = batch.column("set").to_numpy()
+        yield pa.RecordBatch.from_pydict({"piece": pa.array([key[0].as_py()], pa.int32()),
+                                          "words": pa.array([words.tobytes()])})
+
+    pieces = (values.where(F.col(column).isNotNull())
+              .select(F.pmod(F.col(column), F.lit(bits)).alias("place"))
+              .groupBy(F.shiftright("place", 6).alias("word"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("set"))
+              .groupBy(F.expr(f"cast(word div {_PIECE_BITS // 64} as int)").alias("piece"))
+              .applyInArrow(pack, "piece int, words binary"))
+    bitmap = np.zeros(bits // 64, np.uint64)
+    for row in pieces.toLocalIterator():
+        words = np.frombuffer(row.words, np.uint64)
+        bitmap[row.piece * len(words):(row.piece + 1) * len(words)] = words
+    return values.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def maybe_in(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
