@@ -45,6 +45,8 @@ def _list_keys(grams: np.ndarray, size: int, percent: int) -> np.ndarray:
 
     A set that may be linked to one below its power of two is in the lists of both.
     """
+    if not size:
+        return grams
     level = size.bit_length()
     keys = mix(grams + np.uint64(level))
     if percent * size < 100 << (level - 1):

@@ -129,8 +129,9 @@ class ToxicityModel:
         return worst
 
     def scores(self, margins: np.ndarray) -> np.ndarray:
-        """Margins as scores from 0 to 1."""
-        return 1 / (1 + np.exp(np.clip(self.slope * (self.threshold - margins), -500, 500)))
+        """Margins as scores from 0 to 1; texts without words score 0."""
+        scores = 1 / (1 + np.exp(np.clip(self.slope * (self.threshold - margins), -500, 500)))
+        return np.where(np.isneginf(margins), 0, scores)
 
 
 def fit_words(toxic: list[str], clean: list[str]) -> ToxicityModel:
@@ -185,8 +186,8 @@ def _calibrate(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) ->
     """Put the threshold where it separates the labelled texts best, both classes weighing the same."""
     order = np.argsort(margins)
     margins, toxic = margins[order], toxic[order] == 1
-    if toxic.all() or not toxic.any():
-        return model
+    if toxic.all() or not toxic.any() or margins[0] == margins[-1]:
+        return replace(model, threshold=max(model.threshold, margins.max(initial=0) + 1))
     missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
     raised = 1 - np.concatenate([[0], np.cumsum(~toxic)]) / (~toxic).sum()
     best = np.flatnonzero(missed + raised == (missed + raised).min())
@@ -223,11 +224,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     least = max(3, np.log(words.count() + 1) / -np.log(share))
     toxic = (words.where((F.col("bad") >= float(least)) & F.expr("bad > 0.95 * n"))
              .orderBy(F.desc("bad"), "word").limit(MAX_WORDS))
-    clean = words.where("bad <= 0.5 * n").orderBy(F.xxhash64("word"), "word").limit(MAX_WORDS)
+    clean = words.where("bad <= 0.7 * n").orderBy(F.xxhash64("word"), "word").limit(MAX_WORDS)
     toxic, clean = [row.word for row in toxic.collect()], [row.word for row in clean.collect()]
     model = fit_words(toxic, clean)
     for _ in range(HARD_ROUNDS):
-        others = words.where("bad <= 0.5 * n").select(F.lit(0).alias("doc_id"), F.col("word").alias("text"))
+        others = words.where("bad <= 0.7 * n").select(F.lit(0).alias("doc_id"), F.col("word").alias("text"))
         hard = (_margins(others, model, "text").where("margin is not null")
                 .orderBy(F.desc("margin"), "text").limit(MAX_WORDS // 4))
         clean = list(dict.fromkeys([row.text for row in hard.collect()] + clean))
