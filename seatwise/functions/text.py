@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -32,12 +33,12 @@ def extract_group(text: Column, pattern: str, group: int) -> Column:
 
 
 def fold_for_search(value: str | None) -> str | None:
-    """Compatibility-decompose, drop combining marks, lower-case and squish one string."""
+    """Compatibility-decompose, drop combining marks, lower-case and make every white space run one space."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(stripped.lower().split())
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+    return re.sub(r"\s+", " ", stripped.lower())
 
 
 @pandas_udf(T.StringType())

@@ -118,7 +118,7 @@ def vacancy_report(periods: DataFrame, horizon: Column, since="1914-01-01") -> D
     """
     sweep = concurrency_sweep(periods, end_shift=-1)
     return (sweep.where((F.col("concurrent") == 0) & (F.col("date") > _as_date(since))
-                        & (F.col("date") != F.date_sub(horizon, 1)))
+                        & ~F.col("date").eqNullSafe(F.date_sub(horizon, 1)))
             .select("group_key", "date", "concurrent"))
 
 

@@ -161,7 +161,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which converge in
@@ -176,7 +176,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     current = (edges.where(F.col("u") != F.col("v"))
                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .distinct().checkpoint())
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
             current = nxt

@@ -37,7 +37,7 @@ LINE_TOLERANCE = 3
 PARTY_PATTERN = r"(?<=\()[^(]+(?=-[A-Z]{2}\))"
 STATE_PATTERN = r"(?<=-)[A-Z]{2}(?=\))"
 MARKER_PATTERN = r"\d+(?!st)"
-BRACKETS_PATTERN = r"\(.+\)"
+BRACKETS_PATTERN = r"\(.*\)"
 
 
 

@@ -73,16 +73,17 @@ def distinct_deliveries(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["file_path", "loaded_at"])
 
 
-def _member_id(body: Column, doc: Column) -> Column:
+def _member_id(body: Column) -> Column:
     """``memberId`` when the body is a JSON object whose ``memberId`` is a JSON string.
 
-    A body the typed parser read completely is decided from its parsed ``memberId``. The typed
-    parser also flags bodies it could only read in part -- cut-off text, but also a field of an
-    unexpected type -- and only those are parsed again strictly (``try_parse_json``), which tells
-    the two apart. So nearly every body is parsed once.
+    The typed parser forgives single quotes, NaN and text after the object, so the body is also
+    parsed strictly. That parser stops after the first value; as the first of exactly two items of an
+    array, a body must be one whole value.
     """
-    strict = F.try_variant_get(F.try_parse_json(body), "$.memberId", "variant")
-    mid = F.when(doc.getField("_corrupt").isNull(), doc.getField("memberId")).otherwise(strict)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "variant").isNotNull()
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    mid = F.when(whole, F.try_variant_get(pair, "$[0].memberId", "variant"))
     return F.when(F.schema_of_variant(mid) == F.lit("STRING"), mid.cast("string"))
 
 
@@ -95,7 +96,7 @@ def parse_deliveries(docs: DataFrame) -> DataFrame:
     """
     parsed = distinct_deliveries(docs).withColumn(
         "doc", F.from_json("body", PROFILE_SCHEMA, _PARSE_OPTIONS))
-    member_id = _member_id(F.col("body"), F.col("doc"))
+    member_id = _member_id(F.col("body"))
     reason = (F.when(F.col("body").isNull(), F.lit("null"))
               .when(F.col("body").rlike(r"^\s*$"), F.lit("empty"))
               .when(member_id.isNull() | (member_id == F.lit("")), F.lit("malformed")))

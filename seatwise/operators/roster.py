@@ -11,9 +11,9 @@ ROSTER_COLUMNS = ["lane", "name", "name_last", "name_first", "party", "state"]
 
 # "Surname, Given [, Jr.] (PARTY-REGION)": the name ends at the first " (", the party runs from
 # that "(" to the next "-", the region from there to the next ")".
-_NAME = r"^([^(]+) \("
-_PARTY = r"^[^(]+ \(([^-]*)-"
-_STATE = r"^[^(]+ \([^-]*-([^)]*)\)"
+_NAME = r"(?s)^(.*?) \("
+_PARTY = r"(?s)^.*? \(([^-]*)-"
+_STATE = r"(?s)^.*? \([^-]*-([^)]*)\)"
 
 
 def parse_roster_rows(rows: DataFrame, skip=("Independents",)) -> DataFrame:
@@ -33,7 +33,7 @@ def parse_roster_rows(rows: DataFrame, skip=("Independents",)) -> DataFrame:
         F.col("list_pos").cast("string").alias("lane"),
         name.alias("name"),
         extract_group(name, r"^([^,]+),", 1).alias("name_last"),
-        extract_group(name, r"^[^,]+, (.*)$", 1).alias("name_first"),
+        extract_group(name, r"(?s)^.*?, (.*)$", 1).alias("name_first"),
         F.when(party.rlike(r"^(?U)\w+$"), party).alias("party"),
         F.when(state.rlike(r"^[A-Z]{2,5}$"), state).alias("state"),
     )

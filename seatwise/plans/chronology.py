@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.text import fold_for_search, search_key
 from seatwise.operators import layout as L
 from seatwise.operators.learned import learn_column_bands
-from seatwise.session import materialize, ship_package
+from seatwise.session import input_state, materialize, ship_package
 from seatwise.sources.tables import read_table
 
 #: Default search text of :func:`chronology_name_search`.
@@ -23,10 +23,11 @@ class ChronologyJobs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self.state = input_state(spark, base_dir)
 
     def _table(self, name: str, df: DataFrame) -> DataFrame:
         """Tables read by several later steps are written once to the checkpoint folder."""
-        return materialize(df, name, (self.base_dir,))
+        return materialize(df, name, (self.base_dir, self.state))
 
     @cached_property
     def words(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import intervals, periods as P, profiles as PR, reports as R
 from seatwise.operators.learned import evaluate_end_date_model, predict_missing_end_dates
-from seatwise.session import materialize
+from seatwise.session import input_state, materialize
 from seatwise.sources.tables import read_table
 
 ROSTER_DATE = "2024-04-11"
@@ -28,10 +28,11 @@ class ProfileJobs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self.state = input_state(spark, base_dir)
 
     def _table(self, name: str, df: DataFrame) -> DataFrame:
         """Tables read by several later steps are written once to the checkpoint folder."""
-        return materialize(df, name, (self.base_dir,))
+        return materialize(df, name, (self.base_dir, self.state))
 
     @cached_property
     def docs(self) -> DataFrame:

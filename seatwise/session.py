@@ -6,7 +6,9 @@ convenience for tests and command-line runs on one machine.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -82,6 +84,18 @@ def ship_package(spark: SparkSession) -> None:
 _MATERIALIZED: dict[tuple, object] = {}
 
 
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and modification times of the files in a folder of tables.
+
+    It changes whenever a table is replaced or gets another file, in any storage that Spark reads.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/{*,*/*,*/*/*}")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    listing = re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
+    return hashlib.sha256(listing.encode()).hexdigest()
+
+
 def materialize(df, name: str | None = None, scope: tuple = ()):
     """Write ``df`` as a Parquet table below the checkpoint folder and return a DataFrame that
     reads it back.
@@ -89,8 +103,8 @@ def materialize(df, name: str | None = None, scope: tuple = ()):
     This cuts the lineage (a lost executor recomputes from the written files, not from the raw
     input) and stops a table that several later steps read from being recomputed by each of
     them. Being Parquet, later scans of it prune columns and push filters down. With a ``name`` and
-    a ``scope`` (for example the input folder), the written table is reused by later jobs of the
-    same application that ask for the same name and scope.
+    a ``scope`` (for example the input folder and its state), the written table is reused by later
+    jobs of the same application that ask for the same name and scope.
     """
     spark = df.sparkSession
     key = (spark.sparkContext.applicationId, name, *scope) if name else None

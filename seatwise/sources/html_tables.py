@@ -25,7 +25,7 @@ ROW_SCHEMA = T.StructType([
 ])
 
 _CELL_TAGS = {"td", "th"}
-_TRAILING_TAG = re.compile(r"<[^>]*$")
+_TRAILING_TAG = re.compile(r"<(?:[A-Za-z/!?][^>]*)?$")
 
 
 class _TableRows(HTMLParser):
