@@ -81,32 +81,20 @@ def overlap_report(points: DataFrame, periods: DataFrame) -> DataFrame:
     point sits in the year of its date, so every (point, period) pair meets exactly once. It is an
     inner join, so the planner can broadcast the (usually small) points and stream the exploded
     periods without shuffling them; it falls back to a shuffle join when the points are large.
-    Uncovered points are kept by joining each point with a placeholder row of its own, dropped
-    again for points that found a period.
+    Uncovered points are those that an anti-join with the covered ones leaves, so the work grows with
+    the points and the pairs found, not with the square of the points of a region and year.
     """
     spans = (periods.where(F.col("group_key").isNotNull() & (F.col("start_date") <= F.col("end_date")))
              .select(F.col("group_key").alias("_g"),
                      _year_buckets(F.col("start_date"), F.col("end_date")).alias("_year"),
-                     F.lit(None).cast("long").alias("_point"), "entity_id", "family_name",
-                     "start_date", "end_date", "first_term", "last_term", "start_imputed",
-                     "end_imputed"))
-    pts = points.select("group_key", "event_no", "date", "concurrent", F.year("date").alias("_pyear"))
-    placeholders = pts.select(F.col("group_key").alias("_g"), F.col("_pyear").alias("_year"),
-                              F.col("event_no").alias("_point"),
-                              *[F.lit(None).cast(spans.schema[c].dataType).alias(c)
-                                for c in spans.columns[3:]])
-    candidates = spans.unionByName(placeholders)
-    covers = candidates["_point"].isNull() & (candidates["start_date"] <= pts["date"]) \
-        & (pts["date"] <= candidates["end_date"])
-    own = candidates["_point"] == pts["event_no"]
-    cond = ((pts["group_key"] == candidates["_g"]) & (pts["_pyear"] == candidates["_year"])
-            & (covers | own))
-    joined = pts.join(candidates, cond, "inner")
-    point = Window.partitionBy("group_key", "event_no")
-    found = F.count_if(F.col("_point").isNull()).over(point)
-    return (joined.withColumn("_found", found)
-            .where(F.col("_point").isNull() | (F.col("_found") == 0))
-            .select(*REPORT_COLUMNS))
+                     "entity_id", "family_name", "start_date", "end_date", "first_term", "last_term",
+                     "start_imputed", "end_imputed"))
+    pts = points.select("group_key", "event_no", "date", "concurrent")
+    covered = pts.join(spans, (pts["group_key"] == spans["_g"]) & (F.year(pts["date"]) == spans["_year"])
+                       & pts["date"].between(spans["start_date"], spans["end_date"]))
+    point = ["group_key", "event_no"]
+    uncovered = pts.join(covered.select(*point).distinct(), point, "left_anti")
+    return covered.select(*REPORT_COLUMNS).unionByName(uncovered, allowMissingColumns=True).select(*REPORT_COLUMNS)
 
 
 def vacancy_report(periods: DataFrame, horizon: Column, since="1914-01-01") -> DataFrame:
