@@ -6,11 +6,15 @@ predecessors, and finally read as chains of successions and lineages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.intervals import _as_date, active_on
 from seatwise.operators.scan import bucketed_next
+from seatwise.session import checkpoint_dir, ship_package
 
 SEEDED_COLUMNS = ["entity_id", "period_no", "group_key", "start_date", "end_date",
                   "family_name", "lane"]
@@ -29,39 +33,37 @@ def seed_lanes(periods: DataFrame, roster: DataFrame, on="2024-04-11") -> DataFr
     return periods.join(matches, ["entity_id", "period_no"], "left").select(*SEEDED_COLUMNS)
 
 
-_OK, _AMBIGUOUS, _CONFLICT = 0, 1, 2
-
-
-def _walk(rows, slots):
-    """Fold over one region's sorted rows; the state holds both lanes' frontiers, the walk status
-    and the lane given to each row so far."""
-    has1, has2 = F.size(slots) >= 1, F.size(slots) >= 2
-    lane1, lane2 = slots[0]["lane"], slots[1]["lane"]
-
-    def step(acc, r):
-        running = acc["status"] == _OK
-        labelled = r["lane"].isNotNull()
-        fit1 = has1 & F.coalesce(r["end_date"] <= acc["f1"], F.lit(False))
-        fit2 = has2 & F.coalesce(r["end_date"] <= acc["f2"], F.lit(False))
-        fits = fit1.cast("int") + fit2.cast("int")
-        chosen = F.when(fit1, lane1).otherwise(lane2)
-        # The lane whose frontier this row moves: its own label, or the one lane it fits.
-        moved = F.when(labelled, r["lane"]).when(fits == 1, chosen)
-        act = running & (labelled | (fits == 1))
-        new_f1 = F.when(act & has1 & (lane1 == moved), r["start_date"]).otherwise(acc["f1"])
-        new_f2 = F.when(act & has2 & (lane2 == moved), r["start_date"]).otherwise(acc["f2"])
-        status = (F.when(~running | labelled, acc["status"])
-                  .when(fits == 0, F.lit(_CONFLICT)).when(fits == 2, F.lit(_AMBIGUOUS))
-                  .otherwise(acc["status"]))
-        lane = F.when(running & ~labelled & (fits == 1), chosen).otherwise(r["lane"])
-        return F.struct(new_f1.alias("f1"), new_f2.alias("f2"), status.alias("status"),
-                        F.array_append(acc["lanes"], lane).alias("lanes"))
-
-    start = F.struct(F.when(has1, slots[0]["start_date"]).alias("f1"),
-                     F.when(has2, slots[1]["start_date"]).alias("f2"),
-                     F.lit(_OK).alias("status"),
-                     F.array().cast("array<string>").alias("lanes"))
-    return F.aggregate(rows, start, step)
+STATUSES = ["ok", "ambiguous", "conflict"]
+WALKED_SCHEMA = ("group_key string, entity_id string, period_no long, start_date date, end_date date, "
+                 "lane string, walk_status int")
+
+
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass lanes down the rows, sorted by region and walk order. Only the current region's two
+    frontiers (days since 1970, NaN fits nothing) and its status are kept between rows."""
+    region, frontiers, status = None, [], 0
+    for rows in batches:
+        lanes, statuses = [], []
+        for r in rows.itertuples(index=False):
+            if r.group_key != region:
+                region, status = r.group_key, 0
+                frontiers = [[lane, day] for lane, day in ((r.lane_1, r.day_1), (r.lane_2, r.day_2))
+                             if isinstance(lane, str)]
+            lane = r.lane if isinstance(r.lane, str) else None
+            if status == 0:
+                if lane is None:
+                    fits = [name for name, day in frontiers if r.end_day <= day]
+                    if len(fits) == 1:
+                        lane = fits[0]
+                    else:
+                        status = STATUSES.index("ambiguous" if fits else "conflict")
+                for frontier in frontiers:
+                    if frontier[0] == lane:
+                        frontier[1] = r.start_day
+            lanes.append(lane)
+            statuses.append(status)
+        yield rows[["group_key", "entity_id", "period_no", "start_date", "end_date"]].assign(
+            lane=lanes, walk_status=statuses)
 
 
 def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
@@ -74,30 +76,60 @@ def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
     frontier; with two the walk stops as 'ambiguous'; with none, as 'conflict'. Rows from the stop
     on keep their seeded lane.
 
-    The walk is sequential within a region, so it runs as a JVM-side fold (``aggregate``) over the
-    region's rows gathered in walk order; regions run in parallel. A region's rows are bounded:
-    only periods ending after ``since`` take part, and two seats see a bounded number of successive
-    holders in that time.
+    The walk is sequential within a region, so each region's rows are streamed in order through one
+    task, in linear time and constant memory; regions run in parallel.
     """
+    ship_package(seeded.sparkSession)
     kept = seeded.where(F.col("group_key").isNotNull() & (F.col("end_date") > _as_date(since)))
-    key = F.struct(
-        (-F.datediff("end_date", F.lit("1970-01-01").cast("date"))).alias("k_end"),
-        F.col("lane").isNull().alias("k_unlabelled"),
-        F.col("entity_id").alias("k_entity"), F.col("period_no").alias("k_period"),
-        "entity_id", "period_no", "start_date", "end_date", "lane")
-    grouped = kept.groupBy("group_key").agg(F.array_sort(F.collect_list(key)).alias("rows"))
-    slots = F.slice(F.filter(F.col("rows"), lambda r: r["lane"].isNotNull()), 1, 2)
-    walked = grouped.withColumn("_walk", _walk(F.col("rows"), slots))
-    status = (F.when(F.col("_walk.status") == _OK, F.lit("ok"))
-              .when(F.col("_walk.status") == _AMBIGUOUS, F.lit("ambiguous"))
-              .otherwise(F.lit("conflict")))
-    exploded = walked.select("group_key", status.alias("status"),
-                             F.posexplode("rows").alias("_i", "row"), "_walk")
-    return exploded.select(
-        "group_key", F.col("row.entity_id").alias("entity_id"),
-        F.col("row.period_no").alias("period_no"), F.col("row.start_date").alias("start_date"),
-        F.col("row.end_date").alias("end_date"),
-        F.get(F.col("_walk.lanes"), F.col("_i")).alias("lane"), "status")
+    order = [F.col("end_date").desc(), F.col("lane").isNull(), F.col("entity_id"), F.col("period_no")]
+    labelled = kept.where(F.col("lane").isNotNull()).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("group_key").orderBy(*order)))
+
+    def of_rank(rank: int, value) -> Column:
+        return F.max(F.when(F.col("_rank") == rank, value))
+
+    start_day = F.unix_date("start_date")
+    slots = labelled.where(F.col("_rank") <= 2).groupBy("group_key").agg(
+        of_rank(1, F.col("lane")).alias("lane_1"), of_rank(1, start_day).alias("day_1"),
+        of_rank(2, F.col("lane")).alias("lane_2"), of_rank(2, start_day).alias("day_2"))
+    walked = (kept.join(slots, "group_key", "left")
+              .withColumns({"start_day": start_day, "end_day": F.unix_date("end_date")})
+              .repartition("group_key").sortWithinPartitions("group_key", *order)
+              .mapInPandas(_walk, WALKED_SCHEMA))
+    final = F.max("walk_status").over(Window.partitionBy("group_key"))
+    return walked.withColumn("status", F.array(*[F.lit(s) for s in STATUSES])[final]).drop("walk_status")
+
+
+def cycle_lanes(lanes: DataFrame, periods: DataFrame, on="2024-04-11", cycle: int = 3) -> DataFrame:
+    """Fill lanes that the walk left open from the seats' regular cycle of ``cycle`` terms.
+
+    A lane's regular terms all end with the same remainder of the term number. An end is regular when
+    it is the term's end, lies before ``on``, and the member did not go on in that region. Each lane
+    takes its most frequent remainder (the smallest on ties), counted over all regions; an open
+    period with a regular end takes the one lane of its region with that remainder, if there is
+    exactly one. ``lane_source`` tells 'succession' from 'cycle'.
+    """
+    went_on = periods.select("entity_id", "group_key", (F.col("first_term") - 1).alias("last_term"),
+                             F.lit(True).alias("_went_on")).distinct()
+    terms = (periods.join(went_on, ["entity_id", "group_key", "last_term"], "left")
+             .select("entity_id", "period_no", "term_end", "_went_on",
+                     F.pmod("last_term", F.lit(cycle)).alias("_remainder")))
+    regular = ((F.col("end_date") == F.col("term_end")) & (F.col("end_date") < _as_date(on))
+               & F.col("_went_on").isNull())
+    rows = (lanes.join(terms, ["entity_id", "period_no"], "left")
+            .withColumn("_remainder", F.when(regular, F.col("_remainder"))))
+    usual = (rows.where(F.col("lane").isNotNull() & F.col("_remainder").isNotNull())
+             .groupBy("lane", "_remainder").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("lane").agg(F.max_by("_remainder", F.struct("_n", -F.col("_remainder"))).alias("_remainder")))
+    offered = (lanes.where(F.col("lane").isNotNull()).select("group_key", "lane").distinct()
+               .join(usual, "lane").groupBy("group_key", "_remainder")
+               .agg(F.min("lane").alias("_cycle_lane"), F.count(F.lit(1)).alias("_lanes"))
+               .where(F.col("_lanes") == 1).drop("_lanes"))
+    source = (F.when(F.col("lane").isNotNull(), F.lit("succession"))
+              .when(F.col("_cycle_lane").isNotNull(), F.lit("cycle")))
+    return (rows.join(offered, ["group_key", "_remainder"], "left")
+            .select("group_key", "entity_id", "period_no", "start_date", "end_date",
+                    F.coalesce("lane", "_cycle_lane").alias("lane"), source.alias("lane_source")))
 
 
 def lane_coverage(lanes: DataFrame) -> DataFrame:
@@ -169,8 +201,6 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     shared checkpoint folder, so lineage stays short and a lost executor recomputes one round.
     Returns ``(node, component)`` for every node of ``edges`` (columns ``u``, ``v``).
     """
-    from seatwise.session import checkpoint_dir
-
     checkpoint_dir(spark)
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
     current = (edges.where(F.col("u") != F.col("v"))

@@ -32,10 +32,9 @@ START_BAND_END = 144   # x below this: the start month and day
 END_BAND_START = 414   # x at or beyond this (text without ')'): the end date
 LINE_TOLERANCE = 3
 
-# Member cell "Surname, Given M. [marker] (PARTY-ST)": party, two-letter state and footnote
-# marker (digits not followed by "st", so ordinals such as "1st" are not markers).
-PARTY_PATTERN = r"(?<=\()[^(]+(?=-[A-Z]{2}\))"
-STATE_PATTERN = r"(?<=-)[A-Z]{2}(?=\))"
+# Member cell "Surname, Given M. [marker] (PARTY-ST)": party, region code and footnote marker
+# (digits not followed by "st", so ordinals such as "1st" are not markers).
+REGION_CODE = r"[A-Z]{2}"
 MARKER_PATTERN = r"\d+(?!st)"
 BRACKETS_PATTERN = r"\(.*\)"
 
@@ -79,42 +78,33 @@ def heading_groups(words: DataFrame, pattern: str = HEADING_PATTERN,
                     "last_word_no"))
 
 
-def by_page(words: DataFrame) -> DataFrame:
-    """Words hash-partitioned by (doc_id, page): the one shuffle of the word table. Every later
-    per-page and per-line step reuses this partitioning."""
-    return words.repartition("doc_id", "page")
-
-
-def _heading_carry(body: DataFrame, heads: DataFrame) -> DataFrame:
-    """(doc_id, page, carry_year): the year of the latest heading on an earlier page.
-
-    Built from the distinct pages (a two-column aggregate) and the few heading groups, then scanned
-    over each document's pages; it never touches the full word rows.
-    """
-    pages = body.select("doc_id", "page").distinct()
-    last_on_page = heads.groupBy("doc_id", "page").agg(
+def page_headings(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
+    """One row per page, each document's last page excluded: ``headings`` maps the ``y`` of every
+    year heading on the page to its year, and ``carry_year`` is the year of the latest heading on an
+    earlier page. Built from narrow aggregates; it never moves full word rows."""
+    heads = heading_groups(words, pattern).groupBy("doc_id", "page").agg(
+        F.map_from_entries(F.collect_list(F.struct("y", "heading_year"))).alias("headings"),
         F.max_by("heading_year", "last_word_no").alias("_page_year"))
-    earlier = Window.partitionBy("doc_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    return (pages.join(last_on_page, ["doc_id", "page"], "left")
-            .select("doc_id", "page", F.last("_page_year", ignorenulls=True).over(earlier).alias("carry_year")))
+    document = Window.partitionBy("doc_id")
+    earlier = document.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    return (words.select("doc_id", "page").distinct().join(heads, ["doc_id", "page"], "left")
+            .select("doc_id", "page", "headings", F.max("page").over(document).alias("_last_page"),
+                    F.last("_page_year", ignorenulls=True).over(earlier).alias("carry_year"))
+            .where(F.col("page") < F.col("_last_page")).drop("_last_page"))
 
 
 def section_headers(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
     """Every word (last page excluded) with the year of the latest heading at or before it in
     (page, word_no) order; words before a document's first heading get NULL.
 
-    The full word rows are shuffled once, by page; headings and the year carried in from earlier
-    pages come from small side tables joined by broadcast.
+    The full word rows are shuffled once, by (document, page), also when the small table of pages
+    outgrows a broadcast; every later per-page and per-line step reuses that partitioning.
     """
-    body = drop_last_page(words)
-    heads = heading_groups(body, pattern)
-    marked = by_page(body).join(heads.drop("last_word_no"), ["doc_id", "page", "y"], "left")
+    marked = words.repartition("doc_id", "page").join(page_headings(words, pattern), ["doc_id", "page"])
     within = Window.partitionBy("doc_id", "page").orderBy("word_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("_local", F.last("heading_year", ignorenulls=True).over(within))
-    carried = local.join(_heading_carry(body, heads), ["doc_id", "page"], "left")
-    return (carried.withColumn("start_year", F.coalesce("_local", "carry_year"))
-            .drop("heading_year", "_local", "carry_year"))
+    local = F.last(F.col("headings")[F.col("y")], ignorenulls=True).over(within)
+    return marked.withColumn("start_year", F.coalesce(local, "carry_year")).drop("headings", "carry_year")
 
 
 def strip_furniture(headed: DataFrame, header_font: str = HEADER_FONT,
@@ -127,7 +117,7 @@ def strip_furniture(headed: DataFrame, header_font: str = HEADER_FONT,
         page = Window.partitionBy("doc_id", "page")
         kept = (kept.withColumn("_bottom", F.max("y").over(page))
                 .where(F.col("y") != F.col("_bottom")))
-    return kept.select("doc_id", "page", "word_no", "x", "y", "text", "font_size", "start_year")
+    return kept.select("doc_id", "page", "word_no", "x", "y", "width", "text", "font_size", "start_year")
 
 
 def cluster_lines(words: DataFrame, tolerance: int = LINE_TOLERANCE) -> DataFrame:
@@ -169,10 +159,13 @@ def _cell(words: Column, name: str) -> Column:
     return F.when(F.size(picked) > 0, _ordered_join(picked, " "))
 
 
-def line_records(lined: DataFrame, start_band_end: int = START_BAND_END,
-                 end_band_start: int = END_BAND_START) -> DataFrame:
+def line_records(lined: DataFrame, start_band_end: int | Column = START_BAND_END,
+                 end_band_start: int | Column = END_BAND_START) -> DataFrame:
     """Body lines split into start-day, member and end-date cells, with note lines attached.
 
+    The limits of the column bands are numbers or columns of ``lined``, such as those that
+    :func:`seatwise.operators.learned.learn_column_bands` finds for each document.
+
     A line whose member cell begins with '(' and more text is a note: it becomes the ``note`` of
     the line above (in page, line order, across pages) and is dropped, as are lines without a
     member cell.
@@ -195,8 +188,10 @@ def line_records(lined: DataFrame, start_band_end: int = START_BAND_END,
             .select("doc_id", "page", "line_y", "start_year", "start_md", "member", "end_text", "note"))
 
 
-def parse_member_cells(records: DataFrame, name_fixes: DataFrame) -> DataFrame:
-    """Party, state, footnote marker and cleaned name of each member cell.
+def parse_member_cells(records: DataFrame, name_fixes: DataFrame,
+                       region_code: str = REGION_CODE) -> DataFrame:
+    """Party, state (text matching ``region_code``), footnote marker and cleaned name of each member
+    cell.
 
     The name drops the first marker, then everything from the first '(' to the last ')', then is
     squished; names listed in ``name_fixes`` (wrong_name, right_name) are replaced.
@@ -206,8 +201,8 @@ def parse_member_cells(records: DataFrame, name_fixes: DataFrame) -> DataFrame:
     parsed = records.select(
         "doc_id", "page", "line_y",
         cleaned.alias("_name"),
-        extract_first(m, PARTY_PATTERN).alias("party"),
-        extract_first(m, STATE_PATTERN).alias("state"),
+        extract_first(m, rf"(?<=\()[^(]+(?=-{region_code}\))").alias("party"),
+        extract_first(m, rf"(?<=-){region_code}(?=\))").alias("state"),
         extract_first(m, MARKER_PATTERN).try_cast("int").alias("marker"))
     fixes = name_fixes.select(F.col("wrong_name").alias("_name"), "right_name")
     return (parsed.join(fixes, "_name", "left")

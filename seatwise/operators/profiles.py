@@ -88,14 +88,18 @@ def _member_id(body: Column) -> Column:
 
 
 def parse_deliveries(docs: DataFrame) -> DataFrame:
-    """Parse each distinct delivery and classify it.
+    """Parse each distinct delivery and classify it (see :func:`parse_bodies`)."""
+    return parse_bodies(distinct_deliveries(docs))
+
+
+def parse_bodies(docs: DataFrame) -> DataFrame:
+    """Parse the ``body`` of every row and classify it.
 
     Adds ``doc`` (the parsed struct), ``member_id`` and ``reason``: NULL for a usable body, else
     ``'null'``, ``'empty'`` (only white space) or ``'malformed'`` (not a JSON object with a
     non-empty string ``memberId``).
     """
-    parsed = distinct_deliveries(docs).withColumn(
-        "doc", F.from_json("body", PROFILE_SCHEMA, _PARSE_OPTIONS))
+    parsed = docs.withColumn("doc", F.from_json("body", PROFILE_SCHEMA, _PARSE_OPTIONS))
     member_id = _member_id(F.col("body"))
     reason = (F.when(F.col("body").isNull(), F.lit("null"))
               .when(F.col("body").rlike(r"^\s*$"), F.lit("empty"))
@@ -149,18 +153,19 @@ def current_versions(profiles: DataFrame) -> DataFrame:
     return best.select("member_id", *[F.col("_best").getField(c).alias(c) for c in value_cols])
 
 
-def seat_positions(current: DataFrame, title: str = SEAT_TITLE) -> DataFrame:
-    """One typed row per position whose ``role.title`` is exactly ``title``.
+def seat_positions(current: DataFrame, title: str = SEAT_TITLE, keep=()) -> DataFrame:
+    """One typed row per position whose ``role.title`` is exactly ``title``, after the columns named
+    in ``keep``.
 
     ``posexplode`` keeps each element's index as ``position_no`` (1-based), the tie-breaker that
     makes later ordered steps deterministic. This is a narrow transformation: no shuffle.
     """
-    exploded = current.select("member_id", F.posexplode("positions").alias("_pos", "p"))
+    exploded = current.select(*keep, "member_id", F.posexplode("positions").alias("_pos", "p"))
     p = F.col("p")
     term = p["affiliation"]["term"]
     return (exploded.where(p["role"]["title"] == F.lit(title))
             .select(
-                F.col("member_id").alias("entity_id"),
+                *keep, F.col("member_id").alias("entity_id"),
                 (F.col("_pos") + 1).cast("int").alias("position_no"),
                 term["termNumber"].alias("term_no"),
                 p["affiliation"]["represents"]["regionCode"].alias("group_key"),

@@ -18,20 +18,26 @@ DEFAULT_SEARCH = "Mottvik"
 
 
 class ChronologyJobs:
-    """Lazily built DataFrames of the chronology chain for one folder of raw tables."""
+    """Lazily built DataFrames of the chronology chain for one folder of raw tables.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``source`` names the table of positioned words, ``region_code`` the pattern of its region codes.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, source: str = "page_words",
+                 region_code: str = L.REGION_CODE):
         self.spark = spark
         self.base_dir = base_dir
+        self.source = source
+        self.region_code = region_code
         self.state = input_state(spark, base_dir)
 
     def _table(self, name: str, df: DataFrame) -> DataFrame:
         """Tables read by several later steps are written once to the checkpoint folder."""
-        return materialize(df, name, (self.base_dir, self.state))
+        return materialize(df, name, (self.base_dir, self.state, self.source, self.region_code))
 
     @cached_property
     def words(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "page_words")
+        return read_table(self.spark, self.base_dir, self.source)
 
     @cached_property
     def name_fixes(self) -> DataFrame:
@@ -59,7 +65,7 @@ class ChronologyJobs:
 
     @cached_property
     def members(self) -> DataFrame:
-        return L.parse_member_cells(self.records, self.name_fixes)
+        return L.parse_member_cells(self.records, self.name_fixes, self.region_code)
 
     @cached_property
     def table(self) -> DataFrame:
@@ -73,7 +79,7 @@ def section_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stripped_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words left after removing intro text, headers, asterisks and page-number lines."""
-    return ChronologyJobs(spark, base_dir).stripped
+    return ChronologyJobs(spark, base_dir).stripped.drop("width")
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def learned_column_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     ``agreement`` is the share of body words that the fixed bands put in the same cell as the
     learned ones."""
     jobs = ChronologyJobs(spark, base_dir)
-    bands = learn_column_bands(jobs.lined, jobs.words)
+    bands = learn_column_bands(jobs.lined)
     body = jobs.lined.where(F.col("font_size").isin(*L.BODY_SIZES)).join(bands, "doc_id")
     def cell(start_end, end_start):
         return (F.when(F.col("x") < start_end, F.lit("start_md"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import inspect
 
-from seatwise.plans import chronology, roster, tenure
+from seatwise.plans import chronology, dataset, roster, tenure
 
 
 def jobs() -> dict:
     out = {}
-    for module in (tenure, chronology, roster):
+    for module in (tenure, chronology, roster, dataset):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") \

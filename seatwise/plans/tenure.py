@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.operators import intervals, periods as P, profiles as PR, reports as R
+from seatwise.operators import intervals, periods as P, profiles as PR, reports as R, revisions
 from seatwise.operators.learned import evaluate_end_date_model, predict_missing_end_dates
 from seatwise.session import input_state, materialize
 from seatwise.sources.tables import read_table
@@ -16,27 +16,32 @@ ROSTER_DATE = "2024-04-11"
 LANES_SINCE = "1914-01-01"
 VACANCIES_SINCE = "1914-01-01"
 CAPACITY = 2
+BULK_DELIVERY_DATE = "2024-03-04"
 
 
 class ProfileJobs:
     """The chain of DataFrames built from one folder of raw tables.
 
     Each property is a lazily built DataFrame; jobs that need several of them share plan subtrees,
-    so Spark can reuse their exchanges instead of recomputing them.
+    so Spark can reuse their exchanges instead of recomputing them. With ``until`` (a date), only
+    deliveries that arrived by the end of that day count.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, until: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.until = until
         self.state = input_state(spark, base_dir)
 
     def _table(self, name: str, df: DataFrame) -> DataFrame:
         """Tables read by several later steps are written once to the checkpoint folder."""
-        return materialize(df, name, (self.base_dir, self.state))
+        return materialize(df, name, (self.base_dir, self.state, self.until))
 
     @cached_property
     def docs(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "profile_docs")
+        docs = read_table(self.spark, self.base_dir, "profile_docs")
+        return docs if self.until is None else docs.where(
+            F.to_date("loaded_at") <= F.lit(self.until).cast("date"))
 
     @cached_property
     def fixes(self) -> DataFrame:
@@ -286,6 +291,31 @@ def profile_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.profile_revision_log(PR.typed_profiles(parsed, keep=("body",)))
 
 
+def position_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each revised profile changed in the member's seat positions."""
+    jobs = ProfileJobs(spark, base_dir)
+    versions = jobs._table("profile_versions", PR.typed_profiles(jobs.parsed, keep_positions=True))
+    return revisions.position_changes(versions)
+
+
+def overlap_changes(spark: SparkSession, base_dir: str, until: str = BULK_DELIVERY_DATE) -> DataFrame:
+    """Over-capacity dates that deliveries after ``until`` resolved, introduced or changed."""
+    return revisions.changed_points(ProfileJobs(spark, base_dir, until).points,
+                                    ProfileJobs(spark, base_dir).points)
+
+
+def correction_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which reviewed corrections are still open, and the contradictions of their region without and
+    with all of them. The periods rebuilt from the corrected positions are written as a table."""
+    jobs = ProfileJobs(spark, base_dir)
+    fixes = read_table(spark, base_dir, "position_fixes")
+    corrected = revisions.apply_position_fixes(jobs.positions, fixes)
+    rebuilt = jobs._table("corrected_periods", P.impute_periods(
+        P.service_periods(corrected, jobs.calendar), jobs.current))
+    after = intervals.over_capacity_points(intervals.concurrency_sweep(rebuilt), CAPACITY)
+    return revisions.correction_effects(jobs.positions, fixes, jobs.points, after)
+
+
 def unbox_singletons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level array keys that always hold at most one value and could become plain columns."""
     parsed = ProfileJobs(spark, base_dir).parsed

@@ -1,7 +1,7 @@
 """Declared schemas of the raw input tables and a reader for them.
 
 Inputs are Parquet tables named after their content (``profile_docs``, ``page_words``,
-``roster_pages``, ``term_fixes``, ``name_fixes``) inside one folder. Reading with a declared schema
+``seat_words``, ``roster_pages``, ``position_fixes``, ``term_fixes``, ``name_fixes``) inside one folder. Reading with a declared schema
 keeps the plan independent of file footers and lets Catalyst prune columns at the scan.
 """
 
@@ -53,9 +53,20 @@ NAME_FIXES = T.StructType([
     T.StructField("right_name", T.StringType()),
 ])
 
+POSITION_FIXES = T.StructType([
+    T.StructField("fix_id", T.LongType()),
+    T.StructField("member_id", T.StringType()),
+    T.StructField("term_no", T.IntegerType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("departure_reason", T.StringType()),
+])
+
 SCHEMAS = {
     "profile_docs": PROFILE_DOCS,
     "page_words": PAGE_WORDS,
+    "seat_words": PAGE_WORDS,
+    "position_fixes": POSITION_FIXES,
     "roster_pages": ROSTER_PAGES,
     "term_fixes": TERM_FIXES,
     "name_fixes": NAME_FIXES,

@@ -1,6 +1,9 @@
 """Chronology reconstruction on a two-page invented document, repeated as two documents."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from seatwise.operators import layout as L
 from tests.conftest import rows
@@ -29,7 +32,7 @@ def _words(spark, doc_ids=(7, 9)):
         n = 0
         for page, y, words in PAGE:
             for text, x, font, size in words:
-                data.append((doc, page, n, x, y, 10, 10, True, text, font, size))
+                data.append((doc, page, n, x, y, 7 * len(text), 10, True, text, font, size))
                 n += 1
     return spark.createDataFrame(data, "doc_id long, page int, word_no long, x int, y int, width int, "
                                        "height int, space boolean, text string, font_name string, "
@@ -79,5 +82,22 @@ def test_learned_bands_find_the_printed_columns(spark):
 
     words = _words(spark, doc_ids=(3,))
     lined = L.cluster_lines(L.strip_furniture(L.section_headers(words), header_font="Bold"))
-    bands = learn_column_bands(lined, words).collect()
-    assert [(b.doc_id, b.start_x, b.member_x, b.end_x) for b in bands] == [(3, 72, 150, 414)]
+    # The same when only entries with a start day are left, so that all columns are equally full.
+    for part in (lined, lined.where("line_y < 110")):
+        bands = learn_column_bands(part)
+        assert rows(bands, "doc_id", "start_x", "member_x", "end_x") == [(3, 72, 150, 414)]
+    learned = L.line_records(lined.join(bands, "doc_id"), F.col("member_x"), F.col("end_x"))
+    assert rows(learned) == rows(L.line_records(lined))
+
+
+def test_full_word_rows_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = L.cluster_lines(L.strip_furniture(L.section_headers(_words(spark))))._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        text = plan.explainString(mode)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [node for node in text.split("\n\n") if re.search(r"^\(\d+\) Exchange", node.strip())]
+    assert len(exchanges) > 1
+    assert len([node for node in exchanges if "font_size" in node]) == 1

@@ -9,7 +9,8 @@ from seatwise.plans.registry import jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PYTHON_ALLOWED = {"roster_html_rows", "roster_table", "roster_unmatched", "roster_profile_reconcile",
                   "seeded_lanes", "lane_inference", "lane_coverage", "lane_snapshot",
-                  "seat_successions", "succession_conflicts", "seat_lineages", "chronology_name_search"}
+                  "seat_successions", "succession_conflicts", "seat_lineages", "chronology_name_search",
+                  "cycle_lanes", "chronology_profile_match", "tenure_dataset", "publish_reports"}
 
 
 JOBS = jobs()

@@ -6,7 +6,8 @@ import tempfile
 
 from seatwise.operators import profiles as PR
 from seatwise.operators.nested import singleton_array_columns, unbox_singletons
-from seatwise.sources.json_files import read_json_files
+from seatwise.sources.json_files import check_profile_files, read_json_files
+from tests.conftest import rows
 
 
 def test_json_folder_feeds_validation(spark):
@@ -20,10 +21,23 @@ def test_json_folder_feeds_validation(spark):
         with open(os.path.join(folder, "2024-03-04", name), "w", encoding="utf-8") as fh:
             fh.write(text)
     raw = read_json_files(spark, folder)
-    assert raw.count() == 3  # the zero-length file is never read
+    assert raw.count() == 4
     parsed = PR.parse_deliveries(raw)
     reasons = {r.file_path.rsplit("/", 1)[-1]: r.reason for r in parsed.select("file_path", "reason").collect()}
-    assert reasons == {"A1.json": None, "B2.json": "malformed", "C3.json": "empty"}
+    assert reasons == {"A1.json": None, "B2.json": "malformed", "C3.json": "empty", "D4.json": "empty"}
+
+
+def test_every_file_of_a_folder_gets_a_status(spark, tmp_path):
+    # Made-up files, with names and bytes that are easily lost.
+    good = '{"memberId": "M", "familyName": "Zoë", "positions": [{}, {}]}'
+    files = {"a b+c%.json": good.encode(), "latin.json": good.encode("iso-8859-1"), "blank +1.json": b"",
+             "spaces.json": b" \n", "cut.json": good[:30].encode(), "number.json": b'{"memberId": 1}'}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    got = rows(check_profile_files(read_json_files(spark, str(tmp_path))))
+    assert got == sorted([("a b+c%.json", len(good) + 1, "valid", "M", 2), ("latin.json", len(good), "encoding", None, None),
+                          ("blank +1.json", 0, "empty", None, None), ("spaces.json", 2, "empty", None, None),
+                          ("cut.json", 30, "malformed", None, None), ("number.json", 15, "malformed", None, None)], key=repr)
 
 
 def test_unbox_singletons(spark):
