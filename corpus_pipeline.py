@@ -24,7 +24,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of lines that an earlier one has; those with nothing left go."""
-    cut = remove_repeated_chunks(docs).where("n_removed = 0 or trim(text) <> ''")
+    cut = remove_repeated_chunks(docs).where(r"n_removed = 0 or text rlike r'\S'")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
                              .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
