@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts are reduced to templates: numbers, units and names give way to typed placeholders. Windows of a
-few template words are joined by hash between benchmark items and documents. What stood in the
-placeholders is then compared: a question asked with other values replaces each value by one other
-value throughout, and a match without such consistency is dropped.
+few template words are joined by hash between benchmark items and documents. The names are then
+compared: a question asked about others replaces each name by one other name throughout, and a match
+without such consistency is dropped. Numbers and units are free, since two of them are often equal by
+chance.
 """
 
 from __future__ import annotations
@@ -77,10 +78,13 @@ def template(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens[1:] = _SENTENCE_END[data[raw[:-1] - 1]] | (newline[starts[1:]] > newline[raw[:-1]])
     opens[bounds[:-1][bounds[:-1] < len(opens)]] = True
     name = capital & ~opens & ~number & ~unit
-    values = np.where(number | unit | name, hashes | np.uint64(1), np.uint64(0))
+    filled = hashes & ~(_FILLED | _SURE) | _FILLED
+    values = np.where(name, filled | _SURE, np.where(number | unit, filled, np.uint64(0)))
     return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes), values, bounds
 
 
+#: Bits of a placeholder's value: set for every placeholder; set for names.
+_FILLED, _SURE = np.uint64(1), np.uint64(2)
 _SCHEMA = "id long, place int, words int, window long, slots array<long>"
 
 
@@ -135,9 +139,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
                  F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
     covered = F.expr(f"aggregate(places, struct(0 as total, -{WINDOW} as last), (sum, place) -> "
                      f"struct(sum.total + least({WINDOW}, place - sum.last) as total, place as last)).total")
-    consistent = F.expr("size(array_distinct(slots.asked)) = size(slots) and "
-                        "size(array_distinct(slots.found)) = size(slots)")
-    return (runs.where(consistent)
+    names = F.expr(f"filter(slots, slot -> slot.asked & slot.found & {_SURE} <> 0)")
+    consistent = F.expr("size(array_distinct(names.asked)) = size(names) and "
+                        "size(array_distinct(names.found)) = size(names)")
+    return (runs.withColumn("names", names).where(consistent)
             .select("doc_id", "item_id", (covered / F.col("words")).alias("cover"),
                     F.forall("slots", lambda slot: slot["asked"] == slot["found"]).alias("literal"))
             .groupBy("doc_id", "item_id").agg(F.max("cover").alias("cover"), F.max_by("literal", "cover").alias("literal"))
