@@ -25,4 +25,7 @@ LABELLED_PAGES = [
     </p></div><p>Page 1 of 3</p></body>""",
     f"""<body><article><div data-keep><p>{_SHORT} {_SHORT}</p><p><a href="/x">See the table of results</a></p>
     <table><tr><td>1</td><td>2</td></tr></table><p>{_LONG}</p></div></article><nav>{_LINKS}</nav></body>""",
+    f"""<body class="no-sidebar"><div class="site-header">{_LINKS}</div><div class="content with-sidebar"><div data-keep>
+    <div class="entry-header"><h1>Market opens</h1></div><p>{_LONG}</p><p>{_SHORT}</p></div></div>
+    <div class="sidebar-right"><p>{_LONG}</p></div><div class="site-footer"><p>{_SHORT}</p></div></body>""",
 ]

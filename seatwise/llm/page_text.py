@@ -45,6 +45,12 @@ AROUND_WORDS = frozenset(
     "pagination popup promo promoted recommended related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
 ARTICLE = frozenset(("article", "main"))
+#: Words that may stand beside those in a compound such as site-footer.
+BESIDE_WORDS = frozenset(
+    "area bar block bottom box button buttons container global icons items left links list main primary right "
+    "secondary section site top wrap wrapper".split())
+#: Words that may do so as well, but not beside header: an entry-header holds the title.
+ARTICLE_WORDS = frozenset("article blog entry post".split())
 
 
 @dataclass
@@ -55,6 +61,8 @@ class Block:
     around: bool
     heading: bool
     label: bool
+    wrappers: tuple[int, ...] = ()
+    article: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -62,26 +70,55 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _marks_surroundings(name: str, attributes: str, inside: bool) -> bool:
-    if name in AROUND or name == "header" and not inside:
-        return True
-    words = " ".join(found[1] for found in _NAMES.finditer(attributes)).lower()
-    return bool(words) and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+def _named_surroundings(attributes: str) -> bool:
+    """Whether a whole class, id or role is a word for surroundings, or a compound of such words."""
+    for name in " ".join(found[1].strip("\"'") for found in _NAMES.finditer(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        beside = words - AROUND_WORDS
+        if beside != words and beside <= (BESIDE_WORDS if "header" in words else BESIDE_WORDS | ARTICLE_WORDS):
+            return True
+    return False
+
+
+def _lift_wrappers(found: list[Block], titles: list[Block], holders: set[int], articles: list[tuple[int, ...]]) -> None:
+    """Mark what is inside named elements and forms, but not if they hold the page's article or title.
+
+    The article is the longest one, unless more text stands outside all marks. The title is the first
+    h1 of an article, else one outside all marks, else the first.
+    """
+    if not any(block.wrappers for block in found):
+        return
+    if titles:
+        holders |= set(min(titles, key=lambda block: (not block.inside, len(block.wrappers) > 0)).wrappers)
+    words = [0] * (len(articles) + 1)
+    for block in found:
+        if block.article or not block.around and not block.wrappers:
+            words[block.article] += sum(len(part.split()) for part in block.parts)
+    if articles and max(words[1:]) >= words[0]:
+        holders |= set(articles[words.index(max(words[1:]), 1) - 1])
+    for block in found:
+        block.around = block.around or not holders.issuperset(block.wrappers)
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; tags that are never closed end with what holds them."""
     out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    open_tags: list[tuple[str, bool, bool, bool, tuple[int, ...], int]] = [("", False, False, False, (), 0)]
+    titles: list[Block] = []
+    holders: set[int] = set()
+    articles: list[tuple[int, ...]] = []
+    title = False
     current, heading, link, at = None, False, False, 0
     while at < len(page):
         found = _MARKUP.search(page, at)
         text = page[at:found.start()] if found else page[at:]
         if text and (current or not text.isspace()):
             if current is None:
-                _, inside, around, label = open_tags[-1]
-                current = Block(inside, around, heading, label)
+                _, inside, around, label, wrappers, article = open_tags[-1]
+                current = Block(inside, around, heading, label, wrappers, article)
                 out.append(current)
+                if title and not around:
+                    titles.append(current)
             current.parts.append(text)
             current.linked += len(text.split()) if link else 0
         if not found:
@@ -102,14 +139,24 @@ def blocks(page: str) -> list[Block]:
         elif name not in INLINE:
             current, link = None, False
             heading = name in ("h1", "h2", "h3", "h4", "h5", "h6") and not close
+            title = name == "h1" and not close
             if name in HOLDERS and not close:
-                _, inside, around, label = open_tags[-1]
+                _, inside, around, label, wrappers, article = open_tags[-1]
                 inside = inside or name in ARTICLE
-                around = around or _marks_surroundings(name, attributes, inside)
-                open_tags.append((name, inside, around, label or "data-keep" in attributes))
+                if name == "main":
+                    holders.update(wrappers)
+                elif name == "article" and not article and not around:
+                    articles.append(wrappers)
+                    article = len(articles)
+                elif name in AROUND and name != "form" or name == "header" and not inside:
+                    around = True
+                elif name == "form" or name not in ("article", "body") and _named_surroundings(attributes):
+                    wrappers = (*wrappers, at)
+                open_tags.append((name, inside, around, label or "data-keep" in attributes, wrappers, article))
             elif name in HOLDERS and any(name == tag[0] for tag in open_tags[1:]):
                 while open_tags.pop()[0] != name:
                     pass
+    _lift_wrappers(out, titles, holders, articles)
     return [block for block in out if block.text()]
 
 
