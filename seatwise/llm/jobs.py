@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.centroid_clusters import cluster_vectors
+from seatwise.llm.collocations import collocations
+from seatwise.llm.copied_windows import remove_copied_words
 from seatwise.llm.decontamination import find_benchmark_items
 from seatwise.llm.language_model import score_documents, train_language_model
 from seatwise.llm.line_chunks import remove_repeated_chunks
@@ -81,3 +84,18 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def unrepeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
     return remove_repeated_passages(_table(spark, base_dir, "documents"), with_bytes=False).drop("kept")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, base_dir, "documents"))
+
+
+def uncopied_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without sequences of 35 words that occur more than once."""
+    return remove_copied_words(_table(spark, base_dir, "documents"), with_text=False).drop("kept")
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    return cluster_vectors(_table(spark, base_dir, "embeddings"))
