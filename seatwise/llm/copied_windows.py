@@ -167,12 +167,26 @@ def repeated_spans(texts: DataFrame, width: int, anchor_words: int = ANCHOR_WORD
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(factor, _SPANS))
     if counts.where(F.col("n") > common_anchor).isEmpty():
         return found
-    each = materialize(texts.mapInArrow(lambda batches: cut(batches, True), kind)
-                       .select("anchor", "doc_id", "version", "start", F.posexplode("windows").alias("i", "window")))
-    several = each.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
-    return found.union(each.join(several, ["anchor", "window"])
-                       .select("doc_id", "version", (F.col("start") + F.col("i")).alias("start"),
-                               (F.col("start") + F.col("i") + width).alias("end")))
+    return found.union(_common_spans(materialize(texts.mapInArrow(lambda batches: cut(batches, True), kind)), width))
+
+
+def _common_spans(occurrences: DataFrame, width: int) -> DataFrame:
+    """The factors of blocks around very common anchors, found by counting over the whole cluster.
+
+    Equal blocks are counted first and judged once, however many documents have them.
+    """
+    windows = (occurrences.groupBy("anchor", "windows").agg(F.count("*").alias("n"))
+               .select("anchor", "windows", "n", F.posexplode("windows").alias("i", "window")))
+    several = windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    judged = (windows.join(several, ["anchor", "window"])
+              .groupBy("anchor", "windows").agg(F.sort_array(F.collect_set("i")).alias("at"))
+              .select("anchor", "windows", F.arrays_zip(
+                  F.filter("at", lambda i: ~F.array_contains("at", i - 1)).alias("first"),
+                  F.filter("at", lambda i: ~F.array_contains("at", i + 1)).alias("last")).alias("factors")))
+    return (occurrences.join(judged, ["anchor", "windows"])
+            .select("doc_id", "version", "start", F.explode("factors").alias("factor"))
+            .select("doc_id", "version", (F.col("start") + F.col("factor.first")).alias("start"),
+                    (F.col("start") + F.col("factor.last") + width).alias("end")))
 
 
 def _kept_text(part: TextSlice, words: Words, row: int, gone: pa.Scalar) -> tuple[int, int, bytes]:
