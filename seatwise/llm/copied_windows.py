@@ -117,9 +117,10 @@ _SPANS = "doc_id long, version long, start long, end long"
 
 def repeated_spans(texts: DataFrame, width: int, anchor_words: int = ANCHOR_WORDS,
                    common_anchor: int = COMMON_ANCHOR) -> DataFrame:
-    """Word spans (``doc_id``, ``version``, ``start``, ``end``) of all factors of the texts.
+    """All factors of the texts: arrays of word ``spans`` (``start``, ``end``) with ``doc_id`` and ``version``.
 
-    ``texts`` has the columns ``text``, ``doc_id`` and ``version``. Spans of one text may overlap.
+    ``texts`` has the columns ``text``, ``doc_id`` and ``version``. A text may have several rows, and its
+    spans may overlap.
     """
     anchor_words = min(anchor_words, width)
 
@@ -164,7 +165,8 @@ def repeated_spans(texts: DataFrame, width: int, anchor_words: int = ANCHOR_WORD
 
     kind = "anchor long, doc_id long, version long, start long, windows array<long>"
     found = (texts.mapInArrow(lambda batches: cut(batches, False), kind)
-             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(factor, _SPANS))
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(factor, _SPANS)
+             .select("doc_id", "version", F.array(F.struct("start", "end")).alias("spans")))
     if counts.where(F.col("n") > common_anchor).isEmpty():
         return found
     return found.union(_common_spans(materialize(texts.mapInArrow(lambda batches: cut(batches, True), kind)), width))
@@ -173,9 +175,12 @@ def repeated_spans(texts: DataFrame, width: int, anchor_words: int = ANCHOR_WORD
 def _common_spans(occurrences: DataFrame, width: int) -> DataFrame:
     """The factors of blocks around very common anchors, found by counting over the whole cluster.
 
-    Equal blocks are counted first and judged once, however many documents have them.
+    Equal blocks are counted first and judged once, however many documents have them. A document that
+    repeats a block, as periodic texts do, takes part with one row.
     """
-    windows = (occurrences.groupBy("anchor", "windows").agg(F.count("*").alias("n"))
+    blocks_of = (occurrences.groupBy("anchor", "windows", "doc_id", "version")
+                 .agg(F.collect_list("start").alias("starts")))
+    windows = (blocks_of.groupBy("anchor", "windows").agg(F.sum(F.size("starts")).alias("n"))
                .select("anchor", "windows", "n", F.posexplode("windows").alias("i", "window")))
     several = windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     judged = (windows.join(several, ["anchor", "window"])
@@ -183,10 +188,9 @@ def _common_spans(occurrences: DataFrame, width: int) -> DataFrame:
               .select("anchor", "windows", F.arrays_zip(
                   F.filter("at", lambda i: ~F.array_contains("at", i - 1)).alias("first"),
                   F.filter("at", lambda i: ~F.array_contains("at", i + 1)).alias("last")).alias("factors")))
-    return (occurrences.join(judged, ["anchor", "windows"])
-            .select("doc_id", "version", "start", F.explode("factors").alias("factor"))
-            .select("doc_id", "version", (F.col("start") + F.col("factor.first")).alias("start"),
-                    (F.col("start") + F.col("factor.last") + width).alias("end")))
+    spans = F.flatten(F.transform("starts", lambda start: F.transform("factors", lambda factor: F.struct(
+        (start + factor["first"]).alias("start"), (start + factor["last"] + width).alias("end")))))
+    return blocks_of.join(judged, ["anchor", "windows"]).select("doc_id", "version", spans.alias("spans"))
 
 
 def _kept_text(part: TextSlice, words: Words, row: int, gone: pa.Scalar) -> tuple[int, int, bytes]:
@@ -225,7 +229,7 @@ def remove_copied_words(documents: DataFrame, width: int = 35, anchor_words: int
     ship_package(documents.sparkSession)
     texts = documents.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"))
     spans = (repeated_spans(texts, width, anchor_words, common_anchor)
-             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+             .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("spans")).alias("gone"))
              .toDF("of_doc", "of_version", "gone"))
 
     def keep(batches):
