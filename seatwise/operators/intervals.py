@@ -2,8 +2,8 @@
 snapshots, coverage runs and overlapping pairs.
 
 Regions are few and can be very unequal in size, so nothing here runs a window or a join keyed by
-region alone. Sweeps use the two-level scan of :mod:`seatwise.operators.scan` with calendar months
-as buckets; interval joins add a year bucket to the join key (each interval is exploded over the
+region alone. Sweeps use the two-level scan of :mod:`seatwise.operators.scan` over ranges of about
+equal size; day-by-day runs use calendar months as buckets; interval joins add a year bucket to the join key (each interval is exploded over the
 years it spans, each point lives in one year), which turns a points-by-intervals comparison per
 region into many small per-year ones.
 """
@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.scan import bucketed_running_sum
+from seatwise.operators.scan import bucketed_running_sum, range_buckets
 
 SWEEP_COLUMNS = ["group_key", "event_no", "date", "delta", "entity_id", "period_no", "concurrent"]
 POINT_COLUMNS = ["group_key", "event_no", "date", "concurrent"]
@@ -57,7 +57,7 @@ def concurrency_sweep(periods: DataFrame, end_shift: int = 0) -> DataFrame:
     """
     events = period_events(periods, end_shift)
     order = [F.col("date"), F.col("delta"), F.col("entity_id"), F.col("period_no")]
-    swept = bucketed_running_sum(events, ["group_key"], order, month_bucket(F.col("date")),
+    swept = bucketed_running_sum(range_buckets(events, ["group_key"], order), ["group_key"], order, "_range",
                                  {"concurrent": F.col("delta").cast("long"),
                                   "event_no": F.lit(1).cast("long")})
     return swept.select(*SWEEP_COLUMNS)
@@ -72,13 +72,40 @@ def _year_buckets(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(F.year(F.least(start, end)), F.year(F.greatest(start, end))))
 
 
+#: Spans of years are cut into pieces of 1, 2, 4, ... years, up to this power of two.
+_LEVELS = 14
+
+
+def year_pieces(start: Column, end: Column) -> Column:
+    """The fewest pieces of 1, 2, 4, ... aligned years that make up the years from ``start`` to ``end``.
+
+    There are at most two of each size, so a span of centuries has a dozen or two, not one for every year.
+    Each piece is a struct of its level and its number.
+    """
+    def of_level(level: int) -> Column:
+        size = 1 << level
+        low = F.floor((F.year(start) + (size - 1)) / size)
+        high = F.floor((F.year(end) + 1) / size)
+        number = lambda n: F.struct(F.lit(level).alias("level"), n.cast("int").alias("number"))
+        return F.array(F.when((low < high) & (F.pmod(low, F.lit(2)) == 1), number(low)),
+                       F.when((low < high) & (F.pmod(high, F.lit(2)) == 1), number(high - 1)))
+
+    return F.array_compact(F.concat(*[of_level(level) for level in range(_LEVELS)]))
+
+
+def pieces_with(date: Column) -> Column:
+    """The piece of each size that holds ``date``; exactly one of them is in any span around the date."""
+    return F.array(*[F.struct(F.lit(level).alias("level"), F.floor(F.year(date) / (1 << level)).cast("int").alias("number"))
+                     for level in range(_LEVELS)])
+
+
 def overlap_report(points: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each over-capacity point with every period of its region covering the point's date,
     both ends included (so a count of 3 can list four people). A point no period covers appears
     once with NULL period columns.
 
-    The join key is (region, year): each period is exploded over the years it spans and each
-    point sits in the year of its date, so every (point, period) pair meets exactly once. It is an
+    The join key is (region, piece of years): each period has the few :func:`year_pieces` that make it up
+    and each point the pieces that hold it, so every (point, period) pair meets exactly once. It is an
     inner join, so the planner can broadcast the (usually small) points and stream the exploded
     periods without shuffling them; it falls back to a shuffle join when the points are large.
     Uncovered points are those that an anti-join with the covered ones leaves, so the work grows with
@@ -86,12 +113,13 @@ def overlap_report(points: DataFrame, periods: DataFrame) -> DataFrame:
     """
     spans = (periods.where(F.col("group_key").isNotNull() & (F.col("start_date") <= F.col("end_date")))
              .select(F.col("group_key").alias("_g"),
-                     _year_buckets(F.col("start_date"), F.col("end_date")).alias("_year"),
+                     F.explode(year_pieces(F.col("start_date"), F.col("end_date"))).alias("_piece"),
                      "entity_id", "family_name", "start_date", "end_date", "first_term", "last_term",
                      "start_imputed", "end_imputed"))
     pts = points.select("group_key", "event_no", "date", "concurrent")
-    covered = pts.join(spans, (pts["group_key"] == spans["_g"]) & (F.year(pts["date"]) == spans["_year"])
-                       & pts["date"].between(spans["start_date"], spans["end_date"]))
+    placed = pts.withColumn("_of", F.explode(pieces_with(F.col("date"))))
+    covered = placed.join(spans, (placed["group_key"] == spans["_g"]) & (placed["_of"] == spans["_piece"])
+                          & placed["date"].between(spans["start_date"], spans["end_date"]))
     point = ["group_key", "event_no"]
     uncovered = pts.join(covered.select(*point).distinct(), point, "left_anti")
     return covered.select(*REPORT_COLUMNS).unionByName(uncovered, allowMissingColumns=True).select(*REPORT_COLUMNS)

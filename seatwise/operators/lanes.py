@@ -6,15 +6,12 @@ predecessors, and finally read as chains of successions and lineages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.intervals import _as_date, active_on
-from seatwise.operators.scan import bucketed_next
-from seatwise.session import checkpoint_dir, ship_package
+from seatwise.operators.scan import bucketed_before, bucketed_next, bucketed_running_sum, range_buckets
+from seatwise.session import checkpoint_dir, materialize
 
 SEEDED_COLUMNS = ["entity_id", "period_no", "group_key", "start_date", "end_date",
                   "family_name", "lane"]
@@ -34,36 +31,54 @@ def seed_lanes(periods: DataFrame, roster: DataFrame, on="2024-04-11") -> DataFr
 
 
 STATUSES = ["ok", "ambiguous", "conflict"]
-WALKED_SCHEMA = ("group_key string, entity_id string, period_no long, start_date date, end_date date, "
-                 "lane string, walk_status int")
-
-
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pass lanes down the rows, sorted by region and walk order. Only the current region's two
-    frontiers (days since 1970, NaN fits nothing) and its status are kept between rows."""
-    region, frontiers, status = None, [], 0
-    for rows in batches:
-        lanes, statuses = [], []
-        for r in rows.itertuples(index=False):
-            if r.group_key != region:
-                region, status = r.group_key, 0
-                frontiers = [[lane, day] for lane, day in ((r.lane_1, r.day_1), (r.lane_2, r.day_2))
-                             if isinstance(lane, str)]
-            lane = r.lane if isinstance(r.lane, str) else None
-            if status == 0:
-                if lane is None:
-                    fits = [name for name, day in frontiers if r.end_day <= day]
-                    if len(fits) == 1:
-                        lane = fits[0]
-                    else:
-                        status = STATUSES.index("ambiguous" if fits else "conflict")
-                for frontier in frontiers:
-                    if frontier[0] == lane:
-                        frontier[1] = r.start_day
-            lanes.append(lane)
-            statuses.append(status)
-        yield rows[["group_key", "entity_id", "period_no", "start_date", "end_date"]].assign(
-            lane=lanes, walk_status=statuses)
+#: Stands for a missing start in days since 1970: nothing ends before it, so nothing fits.
+_NO_DAY = -(1 << 31)
+
+
+def _fit(end: Column, day_1: Column, day_2: Column) -> Column:
+    """Position in STATUSES of what happens to an unlabelled row that ends on day ``end``."""
+    fits = (end <= day_1).cast("int") + (end <= day_2).cast("int")
+    return F.when(fits == 1, 0).when(fits == 2, 1).otherwise(2)
+
+
+def _pass_down(rows: DataFrame, regions: DataFrame, order: list[Column]) -> DataFrame:
+    """Give lanes to a stretch of unlabelled rows, starting from each region's two frontiers.
+
+    A row that fits one lane always takes the one with the later frontier, which then moves to the row's
+    start. So the earlier frontier after each row is the least start so far, and the other lane has its turn
+    whenever a start falls below that. Both follow from running minima and counts, which need no walk.
+    ``rows`` bring the next row's end, the least start of earlier rows and the stretch's first end.
+    """
+    keys, start = ["group_key"], F.col("_start")
+    same = F.col("lane_1").eqNullSafe(F.col("lane_2"))
+    rows = (rows.join(regions, "group_key")
+            .withColumn("_low", F.least("day_1", "day_2", "_least"))
+            .withColumns({"_other": F.when(same, start).otherwise(F.col("_low")),
+                          "_turn": (start < F.col("_low")).cast("int")})
+            .withColumn("_stop", F.when(F.col("_next_end").isNull(), 0)
+                        .otherwise(_fit(F.col("_next_end"), start, F.col("_other")))))
+    rows = bucketed_before(rows, keys, order, "_range", {
+        "_turns": F.col("_turn"), "_stops": (F.col("_stop") > 0).cast("int")})
+    at_once = F.when(F.col("status") > 0, F.col("status")).otherwise(
+        _fit(F.col("_first_end"), F.col("day_1"), F.col("day_2")))
+    slot = 1 + F.pmod(F.when(F.col("day_1") >= F.col("day_2"), 0).otherwise(1) + F.col("_turns"), F.lit(2))
+    return (rows.withColumns({"_at_once": at_once, "_slot": slot})
+            .withColumn("_fitted", (F.col("_at_once") == 0) & (F.col("_stops") == 0))
+            .withColumn("lane", F.when(F.col("_fitted"), F.when(F.col("_slot") == 1, F.col("lane_1"))
+                                       .otherwise(F.col("lane_2")))))
+
+
+def _after(passed: DataFrame) -> DataFrame:
+    """Status and frontiers of each region after :func:`_pass_down`."""
+    place = [-F.col("_end"), F.col("entity_id"), F.col("period_no")]
+    days = [F.when(F.col("_slot") == slot, F.col("_start")).otherwise(F.col("_other")) for slot in (1, 2)]
+    return passed.groupBy("group_key").agg(
+        F.max("_at_once").alias("_at_once"),
+        F.min(F.when(F.col("_stop") > 0, F.struct(*place, F.col("_stop")))).alias("_stopped"),
+        F.max(F.struct(*place, days[0].alias("day_1"), days[1].alias("day_2"))).alias("_last")).select(
+        "group_key", F.when(F.col("_at_once") > 0, F.col("_at_once"))
+        .otherwise(F.coalesce("_stopped._stop", F.lit(0))).alias("_status"),
+        F.col("_last.day_1").alias("_day_1"), F.col("_last.day_2").alias("_day_2"))
 
 
 def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
@@ -76,28 +91,58 @@ def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
     frontier; with two the walk stops as 'ambiguous'; with none, as 'conflict'. Rows from the stop
     on keep their seeded lane.
 
-    The walk is sequential within a region, so each region's rows are streamed in order through one
-    task, in linear time and constant memory; regions run in parallel.
+    Nothing walks row by row: between two labelled rows, lanes follow from running minima and counts
+    over ranges of rows, so a region with most of the rows is spread over many tasks. Labelled rows are
+    the members sitting on the roster date, about two in a region; each stretch of rows between them is one
+    round, and all regions take their first, second, ... stretch together.
     """
-    ship_package(seeded.sparkSession)
+    columns = ["group_key", "entity_id", "period_no", "start_date", "end_date", "lane"]
     kept = seeded.where(F.col("group_key").isNotNull() & (F.col("end_date") > _as_date(since)))
     order = [F.col("end_date").desc(), F.col("lane").isNull(), F.col("entity_id"), F.col("period_no")]
-    labelled = kept.where(F.col("lane").isNotNull()).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("group_key").orderBy(*order)))
-
-    def of_rank(rank: int, value) -> Column:
-        return F.max(F.when(F.col("_rank") == rank, value))
-
-    start_day = F.unix_date("start_date")
-    slots = labelled.where(F.col("_rank") <= 2).groupBy("group_key").agg(
-        of_rank(1, F.col("lane")).alias("lane_1"), of_rank(1, start_day).alias("day_1"),
-        of_rank(2, F.col("lane")).alias("lane_2"), of_rank(2, start_day).alias("day_2"))
-    walked = (kept.join(slots, "group_key", "left")
-              .withColumns({"start_day": start_day, "end_day": F.unix_date("end_date")})
-              .repartition("group_key").sortWithinPartitions("group_key", *order)
-              .mapInPandas(_walk, WALKED_SCHEMA))
-    final = F.max("walk_status").over(Window.partitionBy("group_key"))
-    return walked.withColumn("status", F.array(*[F.lit(s) for s in STATUSES])[final]).drop("walk_status")
+    days = {"_start": F.coalesce(F.unix_date("start_date"), F.lit(_NO_DAY)), "_end": F.unix_date("end_date")}
+    rows = range_buckets(kept.select(*columns).withColumns(days), ["group_key"], order)
+    rows = materialize(bucketed_running_sum(rows, ["group_key"], order, "_range",
+                                            {"_labels": F.col("lane").isNotNull().cast("int")}))
+    labelled, free = rows.where("lane is not null"), rows.where("lane is null").drop("lane")
+
+    def of_label(number: int, value: str) -> Column:
+        return F.max(F.when((F.col("_labels") == number) & F.col("lane").isNotNull(), F.col(value)))
+
+    regions = rows.groupBy("group_key").agg(
+        of_label(1, "lane").alias("lane_1"), F.coalesce(of_label(1, "_start"), F.lit(_NO_DAY)).alias("day_1"),
+        of_label(2, "lane").alias("lane_2"), F.coalesce(of_label(2, "_start"), F.lit(_NO_DAY)).alias("day_2"),
+        F.lit(0).alias("status"))
+    stretch, free_order = ["group_key", "_labels"], [F.col("end_date").desc(), F.col("entity_id"), F.col("period_no")]
+    free = materialize(bucketed_next(free, stretch, free_order, "_range", {"_next_end": F.col("_end")}))
+    free = materialize(bucketed_before(free, stretch, free_order, "_range", {"_least": F.col("_start")}, how="min"))
+    in_region = Window.partitionBy("group_key").orderBy("_labels")
+    stretches = materialize(free.groupBy(*stretch).agg(F.max("_end").alias("_first_end")).select(
+        *stretch, "_first_end", F.lag("_labels", 1, 0).over(in_region).alias("_before"),
+        F.row_number().over(in_region).alias("_round")))
+    done = []
+    for number in range(1, (stretches.agg(F.max("_round")).first()[0] or 0) + 1):
+        turn = stretches.where(F.col("_round") == number)
+        of_region = turn.join(regions, "group_key").withColumnRenamed("_labels", "_up_to")
+        moved = (labelled.select("group_key", "lane", "_start", "_labels").join(of_region, "group_key")
+                 .where((F.col("_labels") > F.col("_before")) & (F.col("_labels") <= F.col("_up_to")))
+                 .groupBy("group_key").agg(*[
+                     F.max_by("_start", F.when(F.col("lane") == F.col(f"lane_{i}"), F.col("_labels")))
+                     .alias(f"_moved_{i}") for i in (1, 2)]))
+        starting = regions.join(moved, "group_key", "left").select(
+            "group_key", "lane_1", F.coalesce("_moved_1", "day_1").alias("day_1"),
+            "lane_2", F.coalesce("_moved_2", "day_2").alias("day_2"), "status")
+        rows = free.join(turn.drop("_before", "_round"), stretch)
+        passed = materialize(_pass_down(rows, starting, free_order))
+        done.append(passed)
+        regions = materialize(regions.join(_after(passed), "group_key", "left").select(
+            "group_key", "lane_1", F.coalesce("_day_1", "day_1").alias("day_1"),
+            "lane_2", F.coalesce("_day_2", "day_2").alias("day_2"),
+            F.coalesce("_status", "status").alias("status")))
+    out = labelled.select(*columns)
+    for passed in done:
+        out = out.unionByName(passed.select(*columns))
+    return out.join(regions.select("group_key", F.array(*[F.lit(s) for s in STATUSES])[F.col("status")].alias("status")),
+                    "group_key")
 
 
 def cycle_lanes(lanes: DataFrame, periods: DataFrame, on="2024-04-11", cycle: int = 3) -> DataFrame:

@@ -59,6 +59,12 @@ PROFILE_SCHEMA = T.StructType([
 ])
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
+#: The values of a profile that end up in the typed profiles and seat positions.
+READ_PATHS = ["memberId", "givenName", "familyName", "updatedAt",
+              *(f"positions[].{key}" for key in (
+                  "role.title", "startDate", "endDate", "departureReason", "affiliation.represents.regionCode",
+                  "affiliation.term.termNumber", "affiliation.term.startDate", "affiliation.term.endDate"))]
+
 PROFILE_COLUMNS = ["file_path", "loaded_at", "member_id", "given_name", "family_name",
                    "updated_at", "n_positions", "n_seat_positions"]
 CURRENT_COLUMNS = ["member_id", "given_name", "family_name", "updated_at", "loaded_at",
@@ -77,13 +83,12 @@ def _member_id(body: Column) -> Column:
     """``memberId`` when the body is a JSON object whose ``memberId`` is a JSON string.
 
     The typed parser forgives single quotes, NaN and text after the object, so the body is also
-    parsed strictly. That parser stops after the first value; as the first of exactly two items of an
-    array, a body must be one whole value.
+    parsed strictly. That parser stops after the first value, but a body that parses both as the item of
+    an array and as the value of an object's key is one whole value: no text fits the ends of both.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    whole = (F.try_variant_get(pair, "$[1]", "variant").isNotNull()
-             & F.try_variant_get(pair, "$[2]", "variant").isNull())
-    mid = F.when(whole, F.try_variant_get(pair, "$[0].memberId", "variant"))
+    item = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("}"))).isNotNull()
+    mid = F.when(whole, F.try_variant_get(item, "$[0].memberId", "variant"))
     return F.when(F.schema_of_variant(mid) == F.lit("STRING"), mid.cast("string"))
 
 

@@ -20,7 +20,8 @@ def parse_roster_rows(rows: DataFrame, skip=("Independents",)) -> DataFrame:
     """One roster row per table row whose first cell is not a sub-heading in ``skip``.
 
     The lane is the page's 1-based position in its list. The surname is the name up to its first
-    comma and the given name what follows the first ", ", so suffixes stay with the given name.
+    comma and the given name what follows that surname and ", ", so suffixes stay with the given name;
+    a name that doesn't start like this is a given name as a whole.
     A party must be word characters and a region two to five capital letters; any part that is
     missing or malformed is NULL.
     """
@@ -33,7 +34,7 @@ def parse_roster_rows(rows: DataFrame, skip=("Independents",)) -> DataFrame:
         F.col("list_pos").cast("string").alias("lane"),
         name.alias("name"),
         extract_group(name, r"^([^,]+),", 1).alias("name_last"),
-        extract_group(name, r"(?s)^.*?, (.*)$", 1).alias("name_first"),
+        F.coalesce(extract_group(name, r"(?s)^[^,]+, (.*)$", 1), name).alias("name_first"),
         F.when(party.rlike(r"^(?U)\w+$"), party).alias("party"),
         F.when(state.rlike(r"^[A-Z]{2,5}$"), state).alias("state"),
     )

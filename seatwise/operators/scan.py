@@ -7,7 +7,8 @@ page): the scan runs inside each (key, bucket), and a small per-bucket summary,
 the buckets, supplies what came before. Each bucket is a separate task, and the summary has one
 row per (key, bucket).
 
-The bucket must be non-decreasing in the scan order within a key. Passing the bucket as the name
+The bucket must be non-decreasing in the scan order within a key. :func:`range_buckets` cuts any input
+into such buckets of about equal size, even if all rows of a key fall on one day. Passing the bucket as the name
 of an existing column (for example ``"page"``) lets the per-bucket windows reuse a partitioning by
 (keys, bucket) that the input already has, so the scan adds no shuffle of the full input; the
 per-bucket summary is small and joins back by broadcast.
@@ -20,9 +21,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.session import materialize
+
 _BUCKET = "_bucket"
 
 
+def range_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  name: str = "_range") -> DataFrame:
+    """Number the rows' ranges of the full sort key (``keys``, then ``order``) in the column ``name``.
+
+    Spark samples the sort key to find bounds that give every range about as many rows, so a busy key or
+    day is cut as finely as a quiet one. Rows that are equal in the whole sort key share a range. The
+    result is written once: all steps of a scan, and tasks that run again, see the same ranges.
+    """
+    return materialize(df.repartitionByRange(*[F.col(k) for k in keys], *order)
+                       .withColumn(name, F.spark_partition_id()))
+
+
 def _with_bucket(df: DataFrame, bucket) -> tuple[DataFrame, str]:
     """Use an existing column as the bucket, or add the bucket expression as a column."""
     if isinstance(bucket, str):
@@ -65,6 +80,28 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return out.drop(_BUCKET) if b == _BUCKET else out
 
 
+def bucketed_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket,
+                    values: dict[str, Column], how: str = "sum") -> DataFrame:
+    """Add ``{name: expr}`` summed (0 on a key's first row) or, with ``how="min"``, minimised (NULL
+    there) over all earlier rows of the same key."""
+    keys = list(keys)
+    combine = {"sum": F.sum, "min": F.min}[how]
+    d, b = _with_bucket(df, bucket)
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(*earlier)
+    local = d.withColumns({f"_local_{n}": combine(e).over(within) for n, e in values.items()})
+    totals = d.groupBy(*keys, b).agg(*[combine(e).alias(f"_total_{n}") for n, e in values.items()])
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(*earlier)
+    carried = totals.select(*keys, b, *[combine(f"_total_{n}").over(before).alias(f"_carried_{n}") for n in values])
+    out = _join_back(local, carried, keys + [b])
+    for n in values:
+        parts = [F.col(f"_local_{n}"), F.col(f"_carried_{n}")]
+        merged = (F.least(*parts) if how == "min"
+                  else F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0)))
+        out = out.withColumn(n, merged).drop(f"_local_{n}", f"_carried_{n}")
+    return out.drop(_BUCKET) if b == _BUCKET else out
+
+
 def bucketed_fill_down(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        bucket, cols: dict[str, Column]) -> DataFrame:
     """Add ``{name: expr}`` filled down: the last non-NULL value at or before each row.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals, lanes as LN, matching
+from seatwise.operators.checks import count_ambiguous, count_violations
+from seatwise.operators.profiles import SEAT_TITLE
 from seatwise.plans.chronology import ChronologyJobs
 from seatwise.plans.roster import LaneJobs
 from seatwise.plans.tenure import ROSTER_DATE
@@ -63,3 +65,20 @@ def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = No
         "roster_table": jobs.roster,
     }
     return publish(spark, reports, out_dir or f"{checkpoint_dir(spark).rstrip('/')}/reports")
+
+
+def assumption_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the jobs take for granted when they skip profile fields and join tables, and how often it fails."""
+    jobs, printed = LaneJobs(spark, base_dir), ChronologyJobs(spark, base_dir)
+    seats = (jobs.current_full.select(F.explode("positions").alias("p"))
+             .where(F.col("p.role.title") == SEAT_TITLE))
+    other_reason = F.col("p.affiliation.departureReason")
+    terms = jobs.calendar.where(F.col("term_no").isNotNull()).groupBy("term_no").agg(F.count("*").alias("rows"))
+    roster = jobs.roster.where(F.col("state").isNotNull() & F.col("name_last").isNotNull())
+    return (count_violations(seats, {
+        "deleted": F.col("p.deleted"),
+        "circa": F.coalesce("p.startCirca", F.lit(False)) | F.coalesce("p.endCirca", F.lit(False)),
+        "departure_reason": other_reason.isNotNull() & ~other_reason.eqNullSafe(F.col("p.departureReason"))})
+        .unionByName(count_violations(terms, {"term_dates": F.col("rows") > 1}))
+        .unionByName(count_ambiguous(printed.lined, "line_year", ["doc_id", "page", "line_y"], F.col("start_year")))
+        .unionByName(count_ambiguous(roster, "roster_name", ["state", "name_last"], F.col("lane"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import lanes as LN
 from seatwise.operators.intervals import active_on
+from seatwise.operators.near_names import nearest_names
 from seatwise.operators.roster import parse_roster_rows
 from seatwise.plans.tenure import LANES_SINCE, ROSTER_DATE, ProfileJobs
 from seatwise.sources.html_tables import html_table_rows
@@ -90,6 +91,19 @@ def roster_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("lane", "name", "name_last", "state"))
 
 
+def roster_near_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each roster row of :func:`roster_unmatched`, the region's active members with the most similar
+    surname; ``distance`` 0 means that only case, accents or white space differ."""
+    members = roster_unmatched(spark, base_dir).distinct()
+    active = active_on(LaneJobs(spark, base_dir).imputed, ROSTER_DATE).select(
+        F.col("group_key").alias("state"), "entity_id", "period_no", "family_name")
+    near = nearest_names(members.select(F.col("state").alias("region"), F.col("name_last").alias("name")),
+                         active.select(F.col("state").alias("region"), F.col("family_name").alias("name")))
+    found = near.toDF("state", "name_last", "family_name", "distance").join(active, ["state", "family_name"])
+    return (members.join(found, ["state", "name_last"], "left")
+            .select("lane", "name", "name_last", "state", "entity_id", "period_no", "family_name", "distance"))
+
+
 def roster_profile_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region: roster rows, periods active on the roster date, and roster rows matched."""
     jobs = LaneJobs(spark, base_dir)

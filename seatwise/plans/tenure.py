@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals, periods as P, profiles as PR, reports as R, revisions
+from seatwise.operators.key_paths import key_paths
 from seatwise.operators.learned import evaluate_end_date_model, predict_missing_end_dates
 from seatwise.session import input_state, materialize
 from seatwise.sources.tables import read_table
@@ -332,6 +333,12 @@ def unbox_singletons(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("_has_array")).select("key_name", "singleton", "documents"))
 
 
+def profile_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key path found in the delivered profiles, with its types, frequency and whether it is read."""
+    parsed = PR.parse_bodies(read_table(spark, base_dir, "profile_docs"))
+    return key_paths(parsed.where(F.col("reason").isNull()), PR.READ_PATHS)
+
+
 def learned_end_date_imputer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learned end dates for every period whose end was filled by rule, beside the rule's date."""
     return predict_missing_end_dates(ProfileJobs(spark, base_dir).imputed)

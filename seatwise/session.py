@@ -6,14 +6,13 @@ convenience for tests and command-line runs on one machine.
 
 from __future__ import annotations
 
-import hashlib
 import os
-import re
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job in the library is written against: ANSI mode (the default), adaptive
 #: execution with skew-join splitting, and UTC as the session time zone so that dates and
@@ -87,13 +86,13 @@ _MATERIALIZED: dict[tuple, object] = {}
 def input_state(spark: SparkSession, folder: str) -> str:
     """A digest of the names, sizes and modification times of the files in a folder of tables.
 
-    It changes whenever a table is replaced or gets another file, in any storage that Spark reads.
+    It changes whenever a table is replaced or gets another file, at any depth and in any storage that Spark
+    reads. Spark lists the files without opening them.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/{*,*/*,*/*/*}")
-    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    listing = re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
-    return hashlib.sha256(listing.encode()).hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    state = files.agg(F.count("*"), *[F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(seed)))
+                                      for seed in (1, 2)]).first()
+    return ":".join(map(str, state))
 
 
 def materialize(df, name: str | None = None, scope: tuple = ()):

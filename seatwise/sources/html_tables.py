@@ -25,7 +25,7 @@ ROW_SCHEMA = T.StructType([
 ])
 
 _CELL_TAGS = {"td", "th"}
-_TRAILING_TAG = re.compile(r"<(?:[A-Za-z/!?][^>]*)?$")
+_TAG_START = re.compile(r"<(?:[A-Za-z/!?]|$)")
 
 
 class _TableRows(HTMLParser):
@@ -95,6 +95,12 @@ class _TableRows(HTMLParser):
             self._close_table()
 
 
+def without_open_tag(html: str) -> str:
+    """The page without a tag at its end that was cut off before its ``>``."""
+    cut = _TAG_START.search(html, html.rfind(">") + 1)
+    return html if cut is None else html[:cut.start()]
+
+
 def table_rows(html: str | None) -> list[tuple[int, int, list[str]]]:
     """``(table_no, row_no, cells)`` for every row that has a ``td`` cell, in document order.
 
@@ -104,7 +110,7 @@ def table_rows(html: str | None) -> list[tuple[int, int, list[str]]]:
     if not html:
         return []
     parser = _TableRows()
-    parser.feed(_TRAILING_TAG.sub("", html))
+    parser.feed(without_open_tag(html))
     parser.finish()
     out, counters = [], {}
     for table_no, cells in sorted(parser.rows, key=lambda r: r[0]):

@@ -11,6 +11,7 @@ from seatwise.operators.intervals import vacancy_report
 from seatwise.operators.profiles import parse_deliveries
 from seatwise.operators.roster import parse_roster_rows
 from seatwise.plans import tenure
+from seatwise.session import input_state
 from seatwise.sources.html_tables import table_rows
 from seatwise.sources.json_files import read_json_files
 
@@ -34,7 +35,9 @@ def test_a_second_delivery_in_the_same_session_is_seen(spark, small_dir, tmp_pat
     ('{"memberId": "a"}', None), ('{"memberId": "a", "positions": 5}', None), (' {"memberId": "a"} ', None),
     ('{"memberId": "a"} junk', "malformed"), ('{"memberId": "a"}{"memberId": "b"}', "malformed"),
     ('{"memberId": "a"},{"memberId": "b"}', "malformed"), ("{'memberId': 'a'}", "malformed"),
-    ('{"memberId": "a", "x": NaN}', "malformed"), ('{"memberId": "a"}]', "malformed"), ("", "empty"), (None, "null")])
+    ('{"memberId": "a", "x": NaN}', "malformed"), ('{"memberId": "a"}]', "malformed"),
+    ('{"memberId": "a"},0] junk', "malformed"), ('{"memberId": "a"}} junk', "malformed"),
+    ('{"memberId": "a"}, "y": 2', "malformed"), ("", "empty"), (None, "null")])
 def test_only_one_whole_json_object_is_valid(spark, body, reason):
     docs = spark.createDataFrame([("f", None, body)], "file_path string, loaded_at timestamp_ntz, body string")
     assert parse_deliveries(docs).first().reason == reason
@@ -45,12 +48,26 @@ def test_a_file_in_another_encoding_is_quarantined(spark, tmp_path):
     assert parse_deliveries(read_json_files(spark, str(tmp_path))).first().reason == "malformed"
 
 
+def test_a_new_file_in_a_deep_partition_is_seen(spark, tmp_path):
+    table = tmp_path / "profile_docs.parquet"
+    body = spark.range(1).select(F.lit("x").alias("body"))
+    body.write.parquet(str(table / "year=2024" / "month=3" / "day=4"))
+    before = input_state(spark, str(tmp_path))
+    assert input_state(spark, str(tmp_path)) == before
+    body.write.mode("append").parquet(str(table / "year=2024" / "month=3" / "day=4"))
+    assert input_state(spark, str(tmp_path)) != before
+
+
+def test_pages_with_many_open_brackets_take_linear_time():
+    assert table_rows("<table><tr><td>A" + "<a" * 200000 + ">")[0][2] == ["A"]
+
+
 def test_cell_text_after_a_less_than_sign_stays():
     assert table_rows("<table><tr><td>A<td>B < C")[0][2] == ["A", "B < C"]
 
 
 @pytest.mark.parametrize("cell, name, last, first", [
-    ("Foo(bar) Z, Q (X-QA)", "Foo(bar) Z, Q", "Foo(bar) Z", "Q"), ("A,B, C (X-QA)", "A,B, C", "A", "C")])
+    ("Foo(bar) Z, Q (X-QA)", "Foo(bar) Z, Q", "Foo(bar) Z", "Q"), ("A,B, C (X-QA)", "A,B, C", "A", "A,B, C")])
 def test_roster_names_with_brackets_and_tight_commas(spark, cell, name, last, first):
     rows = spark.createDataFrame([(1, [cell])], "list_pos int, cells array<string>")
     row = parse_roster_rows(rows).first()

@@ -92,7 +92,7 @@ def _walk_plain(rows):
 def test_inference_matches_plain_walk(spark):
     rnd = random.Random(11)
     data, groups = [], {}
-    for g in range(12):
+    for g in range(40):
         rows = []
         for k in range(rnd.randint(1, 9)):
             end = 2024 - rnd.randint(0, 80)
@@ -110,3 +110,27 @@ def test_inference_matches_plain_walk(spark):
         want_lanes, want_status = _walk_plain(rows)
         assert got[g][0] == want_lanes, g
         assert got[g][1] == {want_status}, g
+
+
+def test_long_region_matches_plain_walk_over_many_ranges(spark):
+    rnd = random.Random(2)
+    day, rows, frontier = dt.date(2025, 1, 1), [], {}
+    for i, lane in enumerate(["1", "2"]):
+        frontier[lane] = day - dt.timedelta(days=400 + 100 * i)
+        rows.append((f"s{lane}", frontier[lane], day, lane))
+    for i in range(900):
+        lane = max(frontier, key=frontier.get)
+        end = frontier[lane]
+        frontier[lane] = end - dt.timedelta(days=rnd.randint(2, 60))
+        if frontier[lane] in frontier.values() and list(frontier.values()).count(frontier[lane]) > 1:
+            frontier[lane] -= dt.timedelta(days=1)
+        rows.append((f"e{i:04d}", frontier[lane], end, None))
+    data = [(e, 1, "QA", s, t, e, lane) for e, s, t, lane in rows]
+    seeded = spark.createDataFrame(data, "entity_id string, period_no long, group_key string, start_date date, "
+                                         "end_date date, family_name string, lane string")
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(conf, "false")
+    got = {r.entity_id: (r.lane, r.status) for r in LN.infer_lanes(seeded, "1800-01-01").collect()}
+    spark.conf.unset(conf)
+    lanes, status = _walk_plain(rows)
+    assert got == {e: (lane, status) for e, lane in lanes.items()} and status == "ok"

@@ -22,4 +22,4 @@ def test_roster_case(spark):
     assert got == sorted([("1", "Roe, Al B., Jr.", "Roe", "Al B., Jr.", "X", "QA"),
                           ("1", "De Peña, Bo", "De Peña", "Bo", "Y", "QB"),
                           ("3", "Q, X", "Q", "X", None, "QQ"),
-                          ("3", "Solo", None, None, "A", None)], key=repr)
+                          ("3", "Solo", None, "Solo", "A", None)], key=repr)

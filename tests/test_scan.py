@@ -5,8 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.scan import (bucketed_fill_down, bucketed_next, bucketed_prior_max,
-                                     bucketed_running_sum)
+from seatwise.operators.scan import (bucketed_before, bucketed_fill_down, bucketed_next, bucketed_prior_max,
+                                     bucketed_running_sum, range_buckets)
 
 
 def _frame(spark, n=400, seed=7):
@@ -50,3 +50,23 @@ def test_prior_max_matches_range_window(spark):
     w = Window.partitionBy("k").orderBy("t2").rangeBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("pm", F.max("v").over(w))
     assert sorted(got.select("id", "pm").collect()) == sorted(want.select("id", "pm").collect())
+
+
+def test_ranges_split_a_key_whose_rows_fall_on_one_day(spark):
+    df = spark.range(4000).select(F.lit("a").alias("k"), F.lit(0).alias("t"), "id", (F.col("id") % 7).alias("v"))
+    order = [F.col("t"), F.col("id").desc()]
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(conf, "false")
+    ranged = range_buckets(df, ["k"], order)
+    spark.conf.unset(conf)
+    sizes = [row["count"] for row in ranged.groupBy("_range").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1500
+    got = bucketed_running_sum(ranged, ["k"], order, "_range", {"run": F.col("v")})
+    got = bucketed_before(got, ["k"], order, "_range", {"least": F.col("v")}, how="min")
+    got = bucketed_before(got, ["k"], order, "_range", {"earlier": F.col("v")})
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.withColumns({"run": F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                           "least": F.min("v").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                           "earlier": F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
+    cols = ["id", "run", "least", "earlier"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
