@@ -3,6 +3,10 @@
 Blocks inside an element with ``data-keep`` belong to the article, all others do not.
 """
 
+from __future__ import annotations
+
+from itertools import product
+
 _LONG = "The council met on Tuesday to discuss the new bridge, which will cost more than was planned. " * 3
 _SHORT = "It rained all day."
 _LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "About us"))
@@ -28,4 +32,23 @@ LABELLED_PAGES = [
     f"""<body class="no-sidebar"><div class="site-header">{_LINKS}</div><div class="content with-sidebar"><div data-keep>
     <div class="entry-header"><h1>Market opens</h1></div><p>{_LONG}</p><p>{_SHORT}</p></div></div>
     <div class="sidebar-right"><p>{_LONG}</p></div><div class="site-footer"><p>{_SHORT}</p></div></body>""",
+    f"""<body><div data-keep><h1>Harbour closed</h1><p>{_LONG}</p><p>{_SHORT}</p><p>{_LONG}</p></div></body>""",
+    f"""<body><article><div data-keep><h1>Fog</h1><p>{_LONG}</p><p>{_SHORT}</p></div></article></body>""",
+    f"""<body><ul>{_LINKS}</ul><div data-keep><p>{_LONG}</p></div><p><a href="/c">Ten more stories that you should read
+    today</a></p><div data-keep><p>{_LONG}</p><p>{_SHORT} {_SHORT}</p></div></body>""",
+    f"""<body><div data-keep><p>{_SHORT}</p></div></body>""",
+    """<body><div data-keep><p>Sold.</p></div></body>""",
+    f"""<body><div data-keep><p>{_LONG}</p></div><p><a href="/d">All stories of the week by our own writers</a></p></body>""",
 ]
+
+#: What may stand before, in and after an article; every combination is a page.
+_BEFORE = ("", f"<nav>{_LINKS}</nav>", "<nav><a href='/'>Home</a></nav>", f"<ul>{_LINKS}</ul>",
+           f"<header><p>{_SHORT}</p></header>")
+_ARTICLES = (f"<h1>Fish &amp; chips</h1><p>{_SHORT}</p><p>Yes.</p>", f"<h1>Fog</h1><p>{_LONG}</p><p>{_LONG}</p>",
+             f"<p>{_LONG}</p><p>{_SHORT}</p>", f"<h2>Rain</h2><p>Wet.</p><p>{_LONG}</p>")
+_AFTER = ("", f"<footer>{_SHORT}</footer>", "<footer>Legal</footer>", f"<div class='comments'><p>{_LONG}</p></div>",
+          f"<div class='related'><article><p>{_LONG}</p></article></div>", f"<aside><p>{_SHORT}</p><p>{_LONG}</p></aside>",
+          "<p><a href='/e'>Five other stories for you</a></p>")
+
+LABELLED_PAGES += [f"{before}<{tag}><div data-keep>{article}</div></{tag}>{after}"
+                   for before, article, after, tag in product(_BEFORE, _ARTICLES, _AFTER, ("article", "div"))]

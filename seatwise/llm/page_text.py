@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -48,7 +49,7 @@ ARTICLE = frozenset(("article", "main"))
 #: Words that may stand beside those in a compound such as site-footer.
 BESIDE_WORDS = frozenset(
     "area bar block bottom box button buttons container global icons items left links list main primary right "
-    "secondary section site top wrap wrapper".split())
+    "reader readers secondary section site top user users visitor wrap wrapper".split())
 #: Words that may do so as well, but not beside header: an entry-header holds the title.
 ARTICLE_WORDS = frozenset("article blog entry post".split())
 
@@ -92,7 +93,7 @@ def _lift_wrappers(found: list[Block], titles: list[Block], holders: set[int], a
         holders |= set(min(titles, key=lambda block: (not block.inside, len(block.wrappers) > 0)).wrappers)
     words = [0] * (len(articles) + 1)
     for block in found:
-        if block.article or not block.around and not block.wrappers:
+        if block.article or not block.around and holders.issuperset(block.wrappers):
             words[block.article] += sum(len(part.split()) for part in block.parts)
     if articles and max(words[1:]) >= words[0]:
         holders |= set(articles[words.index(max(words[1:]), 1) - 1])
@@ -104,6 +105,7 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; tags that are never closed end with what holds them."""
     out: list[Block] = []
     open_tags: list[tuple[str, bool, bool, bool, tuple[int, ...], int]] = [("", False, False, False, (), 0)]
+    opened: Counter[str] = Counter()
     titles: list[Block] = []
     holders: set[int] = set()
     articles: list[tuple[int, ...]] = []
@@ -152,20 +154,25 @@ def blocks(page: str) -> list[Block]:
                     around = True
                 elif name == "form" or name not in ("article", "body") and _named_surroundings(attributes):
                     wrappers = (*wrappers, at)
+                opened[name] += 1
                 open_tags.append((name, inside, around, label or "data-keep" in attributes, wrappers, article))
-            elif name in HOLDERS and any(name == tag[0] for tag in open_tags[1:]):
-                while open_tags.pop()[0] != name:
-                    pass
+            elif name in HOLDERS and opened[name]:
+                while (ended := open_tags.pop()[0]) != name:
+                    opened[ended] -= 1
+                opened[name] -= 1
     _lift_wrappers(out, titles, holders, articles)
     return [block for block in out if block.text()]
 
 
 def features(found: list[Block]) -> np.ndarray:
-    """Per block: words and share of linked words of it and its neighbours, and the markup's hints."""
+    """Per block: words and share of linked words of it and its neighbours, and the markup's hints.
+
+    The first and last block have a neighbour on one side only; on the other, they count as their own.
+    """
     words = np.array([len(block.text().split()) for block in found], float)
     links = np.minimum(1, np.array([block.linked for block in found], float) / np.maximum(words, 1))
     hints = np.array([[block.inside, block.around, block.heading] for block in found], float)
-    near = np.pad(np.stack([words, links], axis=1), ((1, 1), (0, 0)))
+    near = np.pad(np.stack([words, links], axis=1), ((1, 1), (0, 0)), "edge")
     return np.hstack([near[1:-1], near[:-2], near[2:], hints.reshape(-1, 3)])
 
 
