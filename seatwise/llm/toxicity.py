@@ -135,7 +135,12 @@ class ToxicityModel:
 
 
 def fit_words(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Train on example words, each class weighing the same; squared hinge loss, Newton steps."""
+    """Train on example words, each class weighing the same; squared hinge loss, Newton steps.
+
+    Without examples of both classes the model scores everything low.
+    """
+    if not toxic or not clean:
+        return ToxicityModel(np.zeros(_LETTERS ** 4, np.float32), 1.0)
     examples = _as_words(toxic + clean)
     count = len(examples.starts)
     labels = np.where(examples.texts < len(toxic), 1.0, -1.0)
@@ -227,6 +232,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     clean = words.where("bad <= 0.7 * n").orderBy(F.xxhash64("word"), "word").limit(MAX_WORDS)
     toxic, clean = [row.word for row in toxic.collect()], [row.word for row in clean.collect()]
     model = fit_words(toxic, clean)
+    if not toxic or not clean:
+        return model
     for _ in range(HARD_ROUNDS):
         others = words.where("bad <= 0.7 * n").select(F.lit(0).alias("doc_id"), F.col("word").alias("text"))
         hard = (_margins(others, model, "text").where("margin is not null")
