@@ -66,29 +66,36 @@ def mark_periods(positions: DataFrame) -> DataFrame:
             .withColumn("period_no", F.sum("_opens").over(running).cast("long")))
 
 
-def service_periods(positions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Collapse consecutive positions into periods.
+def collapsed_positions(positions: DataFrame) -> DataFrame:
+    """Consecutive positions as periods, without term dates.
 
     Start values come from a period's first position and end values from its last, NULLs kept
-    (``min_by``/``max_by`` over the row sequence). Term dates are the earliest calendar start of
-    the first term and the latest calendar end of the last term. The window and the aggregate
-    share the ``entity_id`` partitioning, so this is one shuffle; the per-term bounds are tiny.
+    (``min_by``/``max_by`` over the row sequence). The window and the aggregate share the
+    ``entity_id`` partitioning, so this is one shuffle.
     """
-    marked = mark_periods(positions)
-    periods = marked.groupBy("entity_id", "period_no").agg(
+    return mark_periods(positions).groupBy("entity_id", "period_no").agg(
         F.min_by("group_key", "_seq").alias("group_key"),
         F.min_by("start_date", "_seq").alias("start_date"),
         F.max_by("end_date", "_seq").alias("end_date"),
         F.min_by("term_no", "_seq").alias("first_term"),
         F.max_by("term_no", "_seq").alias("last_term"),
     )
-    bounds = term_bounds(calendar)
+
+
+def with_term_dates(periods: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Attach the start of each period's first term and the end of its last (see :func:`term_bounds`)."""
     starts = bounds.select(F.col("term_no").alias("first_term"), "term_start")
     ends = bounds.select(F.col("term_no").alias("last_term"), "term_end")
     return (periods.join(starts, "first_term", "left").join(ends, "last_term", "left")
             .select(*PERIOD_COLUMNS))
 
 
+def service_periods(positions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Collapse consecutive positions into periods, with the earliest calendar start of the first term
+    and the latest calendar end of the last term; the per-term bounds are tiny."""
+    return with_term_dates(collapsed_positions(positions), term_bounds(calendar))
+
+
 def cohort_bounds(periods: DataFrame) -> DataFrame:
     """Per term: earliest known start among periods that begin in it and earliest known end
     among periods that end in it (a minimum in both cases)."""
@@ -101,14 +108,15 @@ def cohort_bounds(periods: DataFrame) -> DataFrame:
             .select("term_no", "first_start", "last_end"))
 
 
-def impute_periods(periods: DataFrame, names: DataFrame) -> DataFrame:
+def impute_periods(periods: DataFrame, names: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Fill missing dates and flag them, then attach each member's current family name.
 
     A NULL start becomes the earlier of the term start and the cohort start, a NULL end the later
     of the term end and the cohort end (``least``/``greatest`` skip a missing cohort date). A NULL
-    term date leaves the date NULL; known dates never change.
+    term date leaves the date NULL; known dates never change. ``cohort`` are the :func:`cohort_bounds` of
+    all periods, if ``periods`` are only some of them.
     """
-    cohort = cohort_bounds(periods)
+    cohort = cohort_bounds(periods) if cohort is None else cohort
     first = cohort.select(F.col("term_no").alias("first_term"), "first_start")
     last = cohort.select(F.col("term_no").alias("last_term"), "last_end")
     filled = (periods.join(first, "first_term", "left").join(last, "last_term", "left")

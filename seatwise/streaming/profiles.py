@@ -4,10 +4,14 @@ One Structured Streaming query reads delivered profile files as they land and, p
 (``foreachBatch``), updates:
 
 * ``quarantine`` -- unusable deliveries with their reason (append, duplicates skipped);
-* ``current`` -- one current version per member, newest revision wins (snapshot per batch);
+* ``current`` -- one current version per member, newest revision wins (in hash buckets of members);
 * ``revisions`` -- one row per distinct usable delivery with its revision day (append);
-* ``points`` -- over-capacity points recomputed from the current profiles (snapshot per batch),
-  when term fixes are given.
+* ``points`` -- over-capacity points, when term fixes are given (in hash buckets of regions).
+
+A batch rewrites only what it touches. Periods and term dates are kept in the buckets of their members.
+From them come the bounds of every term (its dates, and the earliest known start and end of its cohort),
+which may rise again when a revision takes a date back. Regions are recomputed if one of their periods
+changed, or if a missing date of theirs is filled from a term whose bounds moved.
 
 Progress lives in the query's checkpoint; every table write is keyed by the batch id, so a batch
 replayed after a restart rewrites the same folder and adds nothing twice. Lateness never drops a
@@ -45,6 +49,21 @@ POINT_SCHEMA = T.StructType([
 ])
 
 
+PERIOD_SCHEMA = T.StructType([
+    T.StructField("entity_id", T.StringType()), T.StructField("period_no", T.LongType()),
+    T.StructField("group_key", T.StringType()), T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()), T.StructField("first_term", T.IntegerType()),
+    T.StructField("last_term", T.IntegerType()),
+])
+TERM_SCHEMA = T.StructType([
+    T.StructField("term_no", T.IntegerType()), T.StructField("term_start", T.DateType()),
+    T.StructField("term_end", T.DateType()),
+])
+BOUND_SCHEMA = T.StructType([
+    *TERM_SCHEMA.fields, T.StructField("first_start", T.DateType()), T.StructField("last_end", T.DateType()),
+])
+
+
 def current_schema() -> T.StructType:
     fields = [
         T.StructField("member_id", T.StringType()), T.StructField("file_path", T.StringType()),
@@ -65,10 +84,18 @@ def deliveries_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 
 
 class ProfileStreamTables:
-    """Locations of the tables one profile stream maintains below ``root``."""
+    """Locations of the tables one profile stream maintains below ``root``.
+
+    ``buckets`` is the number of hash buckets of members and of regions; it must stay the same for as long
+    as the tables are used.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = 64):
         self.root = root
+        self.buckets = buckets
+        self.periods = os.path.join(root, "periods")
+        self.terms = os.path.join(root, "terms")
+        self.bounds = os.path.join(root, "bounds")
         self.current = os.path.join(root, "current")
         self.quarantine = os.path.join(root, "quarantine")
         self.revisions = os.path.join(root, "revisions")
@@ -76,7 +103,7 @@ class ProfileStreamTables:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def read_current(self, spark: SparkSession) -> DataFrame:
-        return S.read_latest(spark, self.current, current_schema())
+        return S.read_buckets(spark, self.current, current_schema(), self.buckets)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return S.read_batches(spark, self.quarantine, QUARANTINE_SCHEMA)
@@ -85,7 +112,50 @@ class ProfileStreamTables:
         return S.read_batches(spark, self.revisions, REVISION_SCHEMA)
 
     def read_points(self, spark: SparkSession) -> DataFrame:
-        return S.read_latest(spark, self.points, POINT_SCHEMA)
+        return S.read_buckets(spark, self.points, POINT_SCHEMA, self.buckets)
+
+
+def _distinct_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    return [row[0] for row in keys.select(S.bucket_of(key, buckets)).distinct().collect()]
+
+
+def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows that only one of the two tables has."""
+    return one.exceptAll(other).unionByName(other.exceptAll(one))
+
+
+def _refresh_points(spark: SparkSession, tables: ProfileStreamTables, fixes: DataFrame, touched: list[int],
+                    batch_id: int) -> None:
+    """Bring periods, term bounds and over-capacity points up to date with the touched member buckets."""
+    n = tables.buckets
+
+    def stored(table: str, schema: T.StructType, before: int = batch_id + 1, only=None) -> DataFrame:
+        return S.read_buckets(spark, table, schema, n, before, only)
+
+    positions = PR.seat_positions(stored(tables.current, current_schema(), only=touched)).withColumn(
+        "bucket", S.bucket_of("entity_id", n))
+    S.write_buckets(positions.select("bucket", *TERM_SCHEMA.names).distinct(), touched, tables.terms, batch_id)
+    S.write_buckets(P.collapsed_positions(positions).select(*PERIOD_SCHEMA.names)
+                    .withColumn("bucket", S.bucket_of("entity_id", n)), touched, tables.periods, batch_id)
+
+    periods = stored(tables.periods, PERIOD_SCHEMA)
+    terms = P.term_bounds(P.term_calendar(stored(tables.terms, TERM_SCHEMA), fixes))
+    S.write_snapshot(terms.join(P.cohort_bounds(periods), "term_no", "full").select(*BOUND_SCHEMA.names),
+                     tables.bounds, batch_id)
+    bounds = S.read_latest(spark, tables.bounds, BOUND_SCHEMA, before=batch_id + 1)
+    moved = _differing(bounds, S.read_latest(spark, tables.bounds, BOUND_SCHEMA, before=batch_id)).select(
+        "term_no").distinct()
+
+    changed = _differing(stored(tables.periods, PERIOD_SCHEMA, batch_id, touched),
+                         stored(tables.periods, PERIOD_SCHEMA, only=touched)).select("group_key")
+    for date, term in (("start_date", "first_term"), ("end_date", "last_term")):
+        filled = periods.where(F.col(date).isNull()).withColumnRenamed(term, "term_no")
+        changed = changed.unionByName(filled.join(moved, "term_no", "left_semi").select("group_key"))
+    regions = _distinct_buckets(changed.where(F.col("group_key").isNotNull()), "group_key", n)
+    of_regions = P.with_term_dates(periods.where(S.bucket_of("group_key", n).isin(regions)), bounds)
+    names = spark.createDataFrame([], "member_id string, family_name string")
+    points = intervals.over_capacity_points(intervals.concurrency_sweep(P.impute_periods(of_regions, names, bounds)))
+    S.write_buckets(points.withColumn("bucket", S.bucket_of("group_key", n)), regions, tables.points, batch_id)
 
 
 def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
@@ -108,18 +178,15 @@ def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
                                ["file_path", "loaded_at"], "left_anti"))
             S.write_batch(revisions, tables.revisions, batch_id)
 
-            # Current profiles: previous snapshot merged with this batch (max by revision order).
-            previous = S.read_latest(spark, tables.current, current_schema(), before=batch_id)
+            # Current profiles: the touched buckets merged with this batch (max by revision order).
+            touched = _distinct_buckets(valid, "member_id", tables.buckets)
+            previous = S.read_buckets(spark, tables.current, current_schema(), tables.buckets, batch_id, touched)
             merged = PR.current_versions(previous.unionByName(valid.select(*current_schema().names)))
-            S.write_snapshot(merged.select(*current_schema().names), tables.current, batch_id)
-
+            S.write_buckets(merged.select(*current_schema().names)
+                            .withColumn("bucket", S.bucket_of("member_id", tables.buckets)),
+                            touched, tables.current, batch_id)
             if fixes is not None:
-                current = S.read_latest(spark, tables.current, current_schema())
-                positions = PR.seat_positions(current)
-                calendar = P.term_calendar(positions, fixes)
-                imputed = P.impute_periods(P.service_periods(positions, calendar), current)
-                points = intervals.over_capacity_points(intervals.concurrency_sweep(imputed))
-                S.write_snapshot(points, tables.points, batch_id)
+                _refresh_points(spark, tables, fixes, touched, batch_id)
         finally:
             parsed.unpersist()
 

@@ -134,3 +134,19 @@ def test_long_region_matches_plain_walk_over_many_ranges(spark):
     spark.conf.unset(conf)
     lanes, status = _walk_plain(rows)
     assert got == {e: (lane, status) for e, lane in lanes.items()} and status == "ok"
+
+
+def test_coverage_counts_periods_with_and_without_a_lane(spark):
+    lanes = spark.createDataFrame([("a", "1"), ("b", None), ("c", "2"), ("d", ""), ("e", None)], "entity_id string, lane string")
+    assert rows(LN.lane_coverage(lanes)) == [(False, 2), (True, 3)]
+    assert LN.lane_coverage(lanes.limit(0)).count() == 0
+
+
+def test_succession_conflicts_tell_which_dates_were_filled(spark):
+    successions = spark.createDataFrame(
+        [("QA", "1", "a", 1, "b", 1, -4), ("QA", "1", "b", 1, "c", 1, 0)],
+        "group_key string, lane string, predecessor string, predecessor_period long, successor string, "
+        "successor_period long, gap_days int")
+    periods = spark.createDataFrame([("a", 1, False, True), ("b", 1, False, False), ("c", 1, True, True)],
+                                    "entity_id string, period_no long, start_imputed boolean, end_imputed boolean")
+    assert rows(LN.succession_conflicts(successions, periods)) == [("QA", "1", "a", 1, "b", -4, True, False)]

@@ -6,9 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from seatwise.operators import intervals
+from seatwise.operators import periods as P
 from seatwise.operators import profiles as PR
 from seatwise.sources.tables import PROFILE_DOCS
 from seatwise.streaming import profiles as SP
+from seatwise.streaming import snapshots as S
 from tests.conftest import rows
 from tests.test_profiles import _doc, _pos
 
@@ -69,3 +72,39 @@ def test_replayed_batch_adds_nothing(spark):
     assert rows(SP.quarantined(tables, spark), "file_path") == [("x1",), ("x2",)]
     revisions = tables.read_revisions(spark)
     assert revisions.count() == revisions.select("file_path", "loaded_at").distinct().count() == 4
+
+
+def test_points_follow_revisions_and_untouched_buckets_stay(spark):
+    root = tempfile.mkdtemp(prefix="points-")
+    fixes = spark.createDataFrame([], "term_no int, term_start date, term_end date")
+
+    def seat(region, term, start=None, end=None):
+        return _pos("Councillor", term, region=region, start=start, end=end)
+
+    day = dt.timedelta(days=1)
+    full = [(f"{region}{i}", T0, _doc(f"{region}{i}", positions=[seat(region, 1, start)]))
+            for region in ("QA", "QB", "QC") for i, start in enumerate(["2001-01-05", "2001-02-01", None])]
+    batches = [
+        full + [("x", T0, _doc("x", positions=[seat("QD", 1, "2001-01-01")]))],
+        # One member leaves a region; a broken body changes nothing.
+        [("QA0", T0 + day, _doc("QA0", "2021-01-01T00:00:00")), ("bad", T0, "{")],
+        # The earliest start of the term is taken back, which moves every start filled from it.
+        [("x", T0 + day, _doc("x", "2021-01-01T00:00:00", positions=[seat("QD", 1, "2001-03-01")]))]]
+    seen, folders = [], []
+    for number, data in enumerate(batches):
+        tables = SP.ProfileStreamTables(os.path.join(root, "tables"))  # as after a restart
+        seen += data
+        for _ in range(1 + (number == 1)):
+            SP.upsert_deliveries(tables, spark.createDataFrame(data, "file_path string, loaded_at timestamp, body string"),
+                                 number, fixes)
+        everything = spark.createDataFrame(seen, "file_path string, loaded_at timestamp, body string")
+        current = PR.current_versions(PR.typed_profiles(PR.parse_deliveries(everything), keep_positions=True))
+        positions = PR.seat_positions(current)
+        periods = P.service_periods(positions, P.term_calendar(positions, fixes))
+        want = intervals.over_capacity_points(intervals.concurrency_sweep(P.impute_periods(periods, current)))
+        assert rows(SP.overlap_points(tables, spark)) == rows(want)
+        folders.append([S.bucket_folders(spark, table, 64) for table in (tables.current, tables.points)])
+    assert len(rows(want)) == 2
+    (members, points), (members_after, points_after), _ = folders
+    assert sum(members[bucket] != members_after[bucket] for bucket in members) == 1
+    assert sum(points[bucket] != points_after[bucket] for bucket in points) == 1
