@@ -3,8 +3,9 @@
 The corpus is a weighted de Bruijn graph for each language. Its nodes are word pairs; an edge is a sequence of
 three words, leads from its first two words to its last two, and weighs as often as it occurs.
 
-1. Every word occurrence gives one edge: itself and its next two words. Where a piece of text ends earlier, the
-   edge stays open. Tasks add up equal edges before they send them off.
+1. Every word occurrence gives one edge: itself and its next two words. Where a piece of text ends earlier, or a
+   word follows that is too rare for any phrase, the edge stays open. Tasks add up equal edges before they send
+   them off.
 2. Counts of shorter phrases follow from the flow: a pair occurs as often as its edges, open ones included,
    and a word as often as its pairs. So the text is counted once, for the longest phrases only.
 3. Pairs on an unbranched stretch of the graph always continue, or are always preceded, by the same word. They
@@ -15,7 +16,7 @@ three words, leads from its first two words to its last two, and weighs as often
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from seatwise.session import materialize, ship_package
 
 #: Edges that a task adds up at a time.
 CHUNK_EDGES = 1 << 20
+#: Bits of the filter of words that are frequent enough for a phrase (8 MB).
+WORD_FILTER_BITS = 1 << 26
 #: Into how many parts the pairs of one first word are dealt.
 WORD_PARTS = 64
 
@@ -73,16 +76,21 @@ def _added_up(lang: str, edges: np.ndarray) -> pa.RecordBatch:
         "third": pa.array(third), "n": pa.array(np.diff(new, append=edges.shape[1]))})
 
 
-def list_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges of the texts, equal ones added up in large chunks."""
+def list_edges(batches: Iterator[pa.RecordBatch],
+               edges_of: Callable[[Tokens], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The edges that ``edges_of`` makes of the texts, equal ones added up in large chunks.
+
+    It returns the three words of an edge for each word; edges without a first word are left out.
+    """
     held: defaultdict[str, list[np.ndarray]] = defaultdict(list)
     count = 0
     for part in text_slices(batches):
         tokens = Tokens(part)
+        edges = edges_of(tokens)
         for i, lang in enumerate(tokens.langs):
-            at = np.flatnonzero(tokens.lang == i)
+            at = np.flatnonzero((tokens.lang == i) & (edges[0] != 0))
             if len(at):
-                held[lang].append(np.stack([tokens.first[at], tokens.second[at], tokens.third[at]]))
+                held[lang].append(edges[:, at])
                 count += len(at)
         if count >= CHUNK_EDGES:
             yield from (_added_up(lang, np.concatenate(edges, axis=1)) for lang, edges in held.items())
@@ -91,15 +99,32 @@ def list_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (_added_up(lang, np.concatenate(edges, axis=1)) for lang, edges in held.items())
 
 
-def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+_EDGES = "lang string, first long, second long, third long, n long"
+
+
+def single_words(tokens: Tokens) -> np.ndarray:
+    """Every word as an edge that stays open."""
+    return np.stack([tokens.first, np.zeros_like(tokens.first), np.zeros_like(tokens.first)])
+
+
+def phrase_counts(documents: DataFrame, all_words: DataFrame,
+                  least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts of words, and of phrases of two and of three words that occur ``least`` times.
 
     Words are ``lang, first, n``, pairs ``lang, first, second, n, longest`` (the largest count of an edge from
-    the pair on) and triples ``lang, first, second, third, n``, with 64-bit hashes for words.
+    the pair on) and triples ``lang, first, second, third, n``, with 64-bit hashes for words. ``all_words``
+    (``first``, ``n``) tell which words are too rare; they don't take part.
     """
+    frequent = broadcast_filter(all_words.where(F.col("n") >= least), "first", WORD_FILTER_BITS)
+
+    def frequent_edges(tokens: Tokens) -> np.ndarray:
+        first, second, third = (np.where(maybe_in(frequent.value, words), words, np.uint64(0))
+                                for words in (tokens.first, tokens.second, tokens.third))
+        return np.stack([first, second, np.where(second != 0, third, np.uint64(0))])
+
     often = F.col("n") >= least
     pairs = (documents.select("text", "lang")
-             .mapInArrow(list_edges, "lang string, first long, second long, third long, n long")
+             .mapInArrow(lambda batches: list_edges(batches, frequent_edges), _EDGES)
              .repartition("lang", "first", "second")
              .groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
              .groupBy("lang", "first", "second")
@@ -194,7 +219,10 @@ def collocations(documents: DataFrame, least: int = 10, within_percent: int = 50
     counts, repeated ones too; other columns are ignored. No phrases give no rows.
     """
     ship_package(documents.sparkSession)
-    words, pairs, triples = phrase_counts(documents, least)
+    all_words = materialize(documents.select("text", "lang")
+                            .mapInArrow(lambda batches: list_edges(batches, single_words), _EDGES)
+                            .groupBy("lang", "first").agg(F.sum("n").alias("n")))
+    words, pairs, triples = phrase_counts(documents, all_words, least)
     phrases = materialize(scored_phrases(words, pairs, triples, within_percent))
     order = [F.col("score").desc(), F.col("n").desc()]
     in_part = Window.partitionBy("lang", F.pmod(F.hash("first", "second", "third"), F.lit(WORD_PARTS))).orderBy(*order)
@@ -202,7 +230,7 @@ def collocations(documents: DataFrame, least: int = 10, within_percent: int = 50
     best = materialize(phrases.withColumn("place", F.rank().over(in_part)).where(F.col("place") <= top)
                        .withColumn("place", F.rank().over(in_lang.orderBy(*order))).where(F.col("place") <= top)
                        .drop("place"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("all_words"))
+    totals = all_words.groupBy("lang").agg(F.sum("n").alias("all_words"))
     return (best.join(_phrase_texts(documents, best), ["lang", "first", "second", "third"])
             .withColumn("rank", F.row_number().over(in_lang.orderBy(*order, "phrase"))).where(F.col("rank") <= top)
             .join(totals, "lang")
