@@ -145,6 +145,31 @@ def infer_lanes(seeded: DataFrame, since="1914-01-01") -> DataFrame:
                     "group_key")
 
 
+def _regular_remainders(lanes: DataFrame, periods: DataFrame, on, cycle: int) -> DataFrame:
+    """``lanes`` with the remainder of the last term, ``_remainder``, where a period ended regularly."""
+    went_on = periods.select("entity_id", "group_key", (F.col("first_term") - 1).alias("last_term"),
+                             F.lit(True).alias("_went_on")).distinct()
+    terms = (periods.join(went_on, ["entity_id", "group_key", "last_term"], "left")
+             .select("entity_id", "period_no", "term_end", "_went_on",
+                     F.pmod("last_term", F.lit(cycle)).alias("_remainder")))
+    regular = ((F.col("end_date") == F.col("term_end")) & (F.col("end_date") < _as_date(on))
+               & F.col("_went_on").isNull())
+    return (lanes.join(terms, ["entity_id", "period_no"], "left")
+            .withColumn("_remainder", F.when(regular, F.col("_remainder"))))
+
+
+def _usual_remainders(rows: DataFrame) -> DataFrame:
+    return (rows.where(F.col("lane").isNotNull() & F.col("_remainder").isNotNull())
+            .groupBy("lane", "_remainder").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("lane").agg(F.max_by("_remainder", F.struct("_n", -F.col("_remainder"))).alias("_remainder")))
+
+
+def lane_remainders(lanes: DataFrame, periods: DataFrame, on="2024-04-11", cycle: int = 3) -> DataFrame:
+    """``lane`` and ``remainder``: what the numbers of the terms that end the lane's cycles leave when
+    divided by ``cycle``; see :func:`cycle_lanes`."""
+    return _usual_remainders(_regular_remainders(lanes, periods, on, cycle)).toDF("lane", "remainder")
+
+
 def cycle_lanes(lanes: DataFrame, periods: DataFrame, on="2024-04-11", cycle: int = 3) -> DataFrame:
     """Fill lanes that the walk left open from the seats' regular cycle of ``cycle`` terms.
 
@@ -154,18 +179,8 @@ def cycle_lanes(lanes: DataFrame, periods: DataFrame, on="2024-04-11", cycle: in
     period with a regular end takes the one lane of its region with that remainder, if there is
     exactly one. ``lane_source`` tells 'succession' from 'cycle'.
     """
-    went_on = periods.select("entity_id", "group_key", (F.col("first_term") - 1).alias("last_term"),
-                             F.lit(True).alias("_went_on")).distinct()
-    terms = (periods.join(went_on, ["entity_id", "group_key", "last_term"], "left")
-             .select("entity_id", "period_no", "term_end", "_went_on",
-                     F.pmod("last_term", F.lit(cycle)).alias("_remainder")))
-    regular = ((F.col("end_date") == F.col("term_end")) & (F.col("end_date") < _as_date(on))
-               & F.col("_went_on").isNull())
-    rows = (lanes.join(terms, ["entity_id", "period_no"], "left")
-            .withColumn("_remainder", F.when(regular, F.col("_remainder"))))
-    usual = (rows.where(F.col("lane").isNotNull() & F.col("_remainder").isNotNull())
-             .groupBy("lane", "_remainder").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("lane").agg(F.max_by("_remainder", F.struct("_n", -F.col("_remainder"))).alias("_remainder")))
+    rows = _regular_remainders(lanes, periods, on, cycle)
+    usual = _usual_remainders(rows)
     offered = (lanes.where(F.col("lane").isNotNull()).select("group_key", "lane").distinct()
                .join(usual, "lane").groupBy("group_key", "_remainder")
                .agg(F.min("lane").alias("_cycle_lane"), F.count(F.lit(1)).alias("_lanes"))

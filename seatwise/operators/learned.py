@@ -25,6 +25,13 @@ def cell_starts(lined: DataFrame, gap: int = CELL_GAP) -> DataFrame:
             .select("doc_id", "page", "line_y", "x", "text"))
 
 
+def align_pages(words: DataFrame) -> DataFrame:
+    """Measure ``x`` from the left edge of each page's text, so a binding margin or a shifted edition
+    moves nothing."""
+    page = Window.partitionBy("doc_id", "page")
+    return words.withColumn("x", F.col("x") - F.min("x").over(page))
+
+
 def learn_column_bands(lined: DataFrame) -> DataFrame:
     """Per document, the left edges of the start-day, member and end-date columns.
 

@@ -38,7 +38,7 @@ def match_entries(entries: DataFrame, periods: DataFrame) -> DataFrame:
             .select(*MATCH_COLUMNS))
 
 
-def _one_to_one(matches: DataFrame) -> DataFrame:
+def sole_matches(matches: DataFrame) -> DataFrame:
     """Party and printed dates of the periods with one entry that belongs to no other period."""
     pairs = matches.where(F.col("status") == "matched")
     sole_entries = pairs.groupBy(*ENTRY_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").drop("_n")
@@ -66,7 +66,7 @@ def tenure_dataset(lanes: DataFrame, periods: DataFrame, names: DataFrame, match
     """
     flags = periods.select(*PERIOD_KEY, "start_imputed", "end_imputed")
     people = names.select(F.col("member_id").alias("entity_id"), "given_name", "family_name")
-    return (lanes.join(flags, PERIOD_KEY).join(_one_to_one(matches), PERIOD_KEY, "left")
+    return (lanes.join(flags, PERIOD_KEY).join(sole_matches(matches), PERIOD_KEY, "left")
             .join(people, "entity_id", "left")
             .select(*PERIOD_KEY, "group_key", "lane", "given_name", "family_name", "party",
                     *_dated("start"), *_dated("end")))

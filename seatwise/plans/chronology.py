@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.text import fold_for_search, search_key
 from seatwise.operators import layout as L
-from seatwise.operators.learned import learn_column_bands
+from seatwise.operators.learned import align_pages, learn_column_bands
 from seatwise.session import input_state, materialize, ship_package
 from seatwise.sources.tables import read_table
 
@@ -187,3 +187,13 @@ def learned_column_bands(spark: SparkSession, base_dir: str) -> DataFrame:
          == cell(F.col("member_x"), F.coalesce("end_x", F.lit(L.END_BAND_START)))).cast("double"))
         .alias("agreement"))
     return bands.join(agree, "doc_id", "left")
+
+
+def records_by_learned_columns(words: DataFrame) -> DataFrame:
+    """Raw entries, as :func:`chronology_records` gives them, of editions whose columns may stand anywhere.
+
+    The columns are found in each document's own ``words``, after the pages are aligned.
+    """
+    lined = materialize(L.cluster_lines(L.strip_furniture(align_pages(L.section_headers(words)))))
+    bands = learn_column_bands(lined).select("doc_id", "member_x", "end_x")
+    return L.line_records(lined.join(bands, "doc_id", "left"), F.col("member_x"), F.col("end_x"))
