@@ -113,8 +113,8 @@ def parse_bodies(docs: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Unusable deliveries with the reason they were set aside."""
-    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Distinct unusable deliveries with the reason they were set aside."""
+    return distinct_deliveries(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
 
 
 def typed_profiles(parsed: DataFrame, keep_positions: bool = False, keep=()) -> DataFrame:

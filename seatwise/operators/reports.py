@@ -182,10 +182,11 @@ def late_arrival_flags(profiles: DataFrame) -> DataFrame:
     return flagged.withColumn("_late", F.col("updated_at") < F.col("_prior_newest"))
 
 
-def profile_revision_log(profiles_with_body: DataFrame) -> DataFrame:
-    flagged = late_arrival_flags(profiles_with_body)
+def profile_revision_log(profiles: DataFrame) -> DataFrame:
+    """Members with more than one version; ``profiles`` has a ``digest`` of each delivered body."""
+    flagged = late_arrival_flags(profiles)
     return (flagged.groupBy("member_id").agg(
-        F.countDistinct("body").alias("versions"),
+        F.countDistinct("digest").alias("versions"),
         F.min("updated_at").alias("first_updated"), F.max("updated_at").alias("last_updated"),
         F.count_if(F.coalesce("_late", F.lit(False))).alias("late_arrivals"))
         .where(F.col("versions") > 1))

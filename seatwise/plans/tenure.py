@@ -50,11 +50,13 @@ class ProfileJobs:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return PR.parse_deliveries(self.docs)
+        """Every row parsed where it is read. Jobs that count deliveries remove repeats afterwards, from
+        the few columns they keep, so no body is ever shuffled."""
+        return PR.parse_bodies(self.docs)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return PR.typed_profiles(self.parsed)
+        return PR.distinct_deliveries(PR.typed_profiles(self.parsed))
 
     @cached_property
     def current_full(self) -> DataFrame:
@@ -274,10 +276,9 @@ def approx_surname_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFram
 def profile_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: delivered rows, exact repeats, unusable bodies by reason, usable rows."""
     docs = read_table(spark, base_dir, "profile_docs")
-    copies = docs.groupBy("file_path", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("body").alias("body"))
-    parsed = PR.parse_deliveries(copies)
-    return parsed.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    deliveries = PR.parse_bodies(docs).groupBy("file_path", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("reason").alias("reason"))
+    return deliveries.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.sum(F.col("_copies") - 1).cast("long").alias("repeats"),
         F.count_if(F.col("reason") == "null").alias("null_bodies"),
@@ -289,13 +290,15 @@ def profile_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members delivered in more than one version, with the span of their revisions."""
     parsed = ProfileJobs(spark, base_dir).parsed
-    return R.profile_revision_log(PR.typed_profiles(parsed, keep=("body",)))
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    return R.profile_revision_log(PR.distinct_deliveries(PR.typed_profiles(parsed, keep=(digest,))))
 
 
 def position_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each revised profile changed in the member's seat positions."""
     jobs = ProfileJobs(spark, base_dir)
-    versions = jobs._table("profile_versions", PR.typed_profiles(jobs.parsed, keep_positions=True))
+    versions = jobs._table("profile_versions", PR.distinct_deliveries(
+        PR.typed_profiles(jobs.parsed, keep_positions=True)))
     return revisions.position_changes(versions)
 
 

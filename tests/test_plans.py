@@ -1,10 +1,14 @@
 """Physical-plan checks: no cartesian or nested-loop joins anywhere, Python only where intended,
 and scans of the raw tables read only the columns a job needs."""
 
+import re
+
 import pytest
 
+from seatwise.operators.profiles import current_versions, typed_profiles
 from seatwise.plans import chronology
 from seatwise.plans.registry import jobs
+from seatwise.plans.tenure import ProfileJobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PYTHON_ALLOWED = {"roster_html_rows", "roster_table", "roster_unmatched", "roster_profile_reconcile",
@@ -30,6 +34,22 @@ def test_no_cartesian_and_python_only_where_intended(spark, small_dir, name):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
+def _shuffled_columns(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    return re.findall(r"\(\d+\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan)
+
+
+def test_bodies_are_not_shuffled(spark, small_dir):
+    parsed = ProfileJobs(spark, small_dir).parsed
+    found = [current_versions(typed_profiles(parsed, keep_positions=True))]
+    found += [JOBS[name](spark, small_dir) for name in (
+        "profile_ingest", "profile_quarantine", "profile_revision_log", "profile_quality_report")]
+    for df in found:
+        shuffled = _shuffled_columns(df)
+        assert shuffled and not any(re.search(r"\b(body|doc)#", columns) for columns in shuffled)
+
+
 def test_scan_prunes_columns(spark, small_dir):
     df = chronology.word_font_census(spark, small_dir)
     plan = _plan(df)
