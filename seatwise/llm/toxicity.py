@@ -2,7 +2,8 @@
 
 The kernel compares two words by the sequences of four letters that they share, gaps allowed but
 discounted, so an insult is still recognised with letters inserted, left out, replaced by look-alike
-digits or spaced apart. The machine is trained on a bounded number of words of labelled
+digits or spaced apart. The edges of a word count as letters, so words of two or three letters have such
+sequences as well. The machine is trained on a bounded number of words of labelled
 texts, through its kernel values with a few landmark words (the Nyström approximation).
 
 Since every landmark is a weighted bag of such sequences, the trained machine adds up to one weight
@@ -53,7 +54,7 @@ _NUMBERS = _letter_numbers()
 
 @dataclass
 class LetterWords:
-    """The letters of all words end to end; word ``i`` begins at ``starts[i]``."""
+    """The letters of all words end to end, each between two edge marks; word ``i`` begins at ``starts[i]``."""
 
     letters: np.ndarray
     starts: np.ndarray
@@ -72,7 +73,7 @@ class LetterWords:
             yield at, key, GAP_COST ** (offsets[-1] - 3)
 
     def norms(self) -> np.ndarray:
-        """A word's own kernel value by its length, with at least that of five letters."""
+        """A word's own kernel value by its length, with at least that of five letters or marks."""
         length = np.maximum(self.lengths, 5)
         return np.sqrt(sum(GAP_COST ** (2 * (last - 3)) * np.maximum(0, length - last)
                            for _, _, last in OFFSETS))
@@ -104,7 +105,11 @@ def letter_words(part: TextSlice) -> LetterWords:
     joined = np.zeros(len(first), bool)
     joined[1:] = (lengths[1:] == 1) & (lengths[:-1] == 1) & (texts[1:] == texts[:-1])
     first, texts = first[~joined], texts[~joined]
-    return LetterWords(letters, first, np.diff(first, append=len(letters)), texts)
+    lengths = np.diff(first, append=len(letters))
+    # A zero, the mark of an edge, before and after every word.
+    marked = np.zeros(len(letters) + 2 * len(first), np.uint8)
+    marked[np.arange(len(letters)) + np.repeat(2 * np.arange(len(first)) + 1, lengths)] = letters
+    return LetterWords(marked, first + 2 * np.arange(len(first)), lengths + 2, texts)
 
 
 def _as_words(words: list[str]) -> LetterWords:
@@ -221,7 +226,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = materialize(
         texts.select("toxic", F.split(F.lower("text"), r"\s+").alias("words"))
         .select("toxic", F.explode(places).alias("place")).select("toxic", "place.*")
-        .where("length(word) between 4 and 40").distinct().groupBy("word")
+        .where("length(word) between 2 and 40").distinct().groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
     share = texts.agg(F.avg("toxic")).first()[0]
     if not share or share == 1:
