@@ -110,3 +110,15 @@ def test_report_keeps_uncovered_points_once(spark):
     got = rows(I.overlap_report(points, periods), "group_key", "date", "entity_id")
     assert got == sorted([("QA", D("2001-07-01"), "p"), ("QA", D("2001-07-01"), "q"),
                           ("QA", D("2005-01-01"), None), ("QZ", D("2001-07-01"), None)], key=repr)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_many_periods_are_not_sent_whole_to_every_task(spark):
+    pairs = I.co_service_pairs(_case_b(spark))
+    assert "SortMergeJoin" in _plan(pairs) and "Broadcast" not in _plan(pairs)
+    reversed_period = _periods(spark, [("a", "QA", "2005-01-01", "2001-01-01"), ("b", "QA", "2000-01-01", "2009-01-01"),
+                                       ("c", "QA", "2000-01-01", "2009-01-01")])
+    assert rows(I.co_service_pairs(reversed_period), "entity_a", "entity_b") == [("a", "b"), ("a", "c"), ("b", "c")]
