@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.intervals import pieces_with, year_pieces
+from seatwise.operators.intervals import day_pieces, day_pieces_with
 from seatwise.operators.matching import PERIOD_KEY, sole_matches
 
 ISSUE_KEY = ["kind", "entity_id", "term_no", "other_id", "recorded_date", "other_date"]
@@ -23,21 +23,27 @@ def overlapping_ends(sweep: DataFrame, periods: DataFrame, capacity: int = 2) ->
 
     That is the other period of the region covering the day which ends first. Nothing is reported when
     either of the two dates was imputed.
+
+    Each period is cut into the few pieces of days that make it up. Of each piece only the two periods
+    ending first are kept, as one of them may be the starter's own, so the work grows with the periods
+    and not with the pairs of a busy region.
     """
+    starter = ["_starter", "_starter_period"]
     starts = (sweep.where((F.col("concurrent") > capacity) & (F.col("delta") == 1))
               .select("group_key", "event_no", "date", F.col("entity_id").alias("_starter"),
-                      F.col("period_no").alias("_starter_period"), F.explode(pieces_with(F.col("date"))).alias("_piece")))
-    spans = (periods.where("group_key is not null and start_date < end_date")
-             .select("group_key", *PERIOD_KEY, "start_date", "end_date", "last_term", "end_imputed",
-                     F.explode(year_pieces(F.col("start_date"), F.col("end_date"))).alias("_piece")))
-    other = (F.col("entity_id") != F.col("_starter")) | (F.col("period_no") != F.col("_starter_period"))
-    leaving = (starts.join(spans, ["group_key", "_piece"])
-               .where(other & (F.col("start_date") <= F.col("date")) & (F.col("date") < F.col("end_date")))
-               .groupBy("group_key", "event_no", "date", "_starter", "_starter_period")
-               .agg(F.min(F.struct("end_date", *PERIOD_KEY, "last_term", "end_imputed")).alias("p")))
+                      F.col("period_no").alias("_starter_period"),
+                      F.explode(day_pieces_with(F.col("date"))).alias("_piece")))
+    first = Window.partitionBy("group_key", "_piece").orderBy("p")
+    leavers = (periods.where("group_key is not null and start_date < end_date")
+               .select("group_key", F.struct("end_date", *PERIOD_KEY, "last_term", "end_imputed").alias("p"),
+                       F.explode(day_pieces(F.col("start_date"), F.col("end_date"))).alias("_piece"))
+               .withColumn("_rank", F.row_number().over(first)).where("_rank <= 2").drop("_rank"))
+    other = (F.col("p.entity_id") != F.col("_starter")) | (F.col("p.period_no") != F.col("_starter_period"))
+    leaving = (starts.join(leavers.hint("merge"), ["group_key", "_piece"]).where(other)
+               .groupBy("group_key", "event_no", "date", *starter).agg(F.min("p").alias("p")))
     recorded = periods.where(~F.col("start_imputed")).select(
         F.col("entity_id").alias("_starter"), F.col("period_no").alias("_starter_period"))
-    return _issues(leaving.where("not p.end_imputed").join(recorded, ["_starter", "_starter_period"], "left_semi"),
+    return _issues(leaving.where("not p.end_imputed").join(recorded, starter, "left_semi"),
                    "overlap", entity_id=F.col("p.entity_id"), term_no=F.col("p.last_term"), other_id=F.col("_starter"),
                    recorded_date=F.col("p.end_date"), other_date=F.col("date"))
 

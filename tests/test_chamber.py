@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from seatwise.operators import chamber, issues, layout as L
+from seatwise.operators import chamber, intervals, issues, layout as L
 from seatwise.plans.chronology import records_by_learned_columns
 from tests.conftest import rows
 from tests.test_layout import _words
@@ -88,3 +88,19 @@ def test_columns_are_found_wherever_they_stand(spark):
     moved = words.withColumn("x", (F.col("x") + 30 * (F.col("doc_id") - 6) + 18 * (F.col("page") % 2)).cast("int"))
     want = rows(L.line_records(L.cluster_lines(L.strip_furniture(L.section_headers(words)))))
     assert want and rows(records_by_learned_columns(moved)) == want
+
+
+def test_busy_regions_report_the_first_other_leaver_without_comparing_all_periods(spark):
+    day = lambda n: dt.date(1900, 1, 1) + dt.timedelta(n)
+    held = [(f"m{i:03d}", 1, "QA", day(7 * i % 50), day(60 + 11 * i % 900), 5, False, False) for i in range(120)]
+    periods = spark.createDataFrame(held, "entity_id string, period_no long, group_key string, start_date date, "
+                                          "end_date date, last_term int, start_imputed boolean, end_imputed boolean")
+    found = issues.overlapping_ends(intervals.concurrency_sweep(periods), periods)
+    want = set()
+    for number, starter in enumerate(sorted(held, key=lambda p: (p[3], p[0]))):
+        if number >= 2:
+            end, member = min((p[4], p[0]) for p in held if p[0] != starter[0] and p[3] <= starter[3] < p[4])
+            want.add((member, starter[0], end, starter[3]))
+    assert {tuple(row) for row in found.select("entity_id", "other_id", "recorded_date", "other_date").collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in found._jdf.queryExecution().executedPlan().toString() and "strategy=merge" in plan
