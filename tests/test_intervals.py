@@ -122,3 +122,11 @@ def test_pairs_of_many_periods_are_not_sent_whole_to_every_task(spark):
     reversed_period = _periods(spark, [("a", "QA", "2005-01-01", "2001-01-01"), ("b", "QA", "2000-01-01", "2009-01-01"),
                                        ("c", "QA", "2000-01-01", "2009-01-01")])
     assert rows(I.co_service_pairs(reversed_period), "entity_a", "entity_b") == [("a", "b"), ("a", "c"), ("b", "c")]
+
+
+def test_report_does_not_send_exploded_points_or_periods_to_every_task(spark):
+    periods = _case_b(spark)
+    points = spark.createDataFrame([("QA", 1, D("2003-01-01"), 3)], "group_key string, event_no long, date date, concurrent long")
+    report = _plan(I.overlap_report(points, periods))
+    assert report.count("SortMergeJoin") >= 1 and "BroadcastHashJoin [_g" not in report
+    assert not [line for line in report.splitlines() if "BroadcastHashJoin" in line and "_piece" in line]
