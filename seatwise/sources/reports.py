@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from seatwise.sources.sinks import write_report_csv, write_table
 from seatwise.streaming.snapshots import finished
 
-FORMATS = {"csv": write_report_csv, "table": write_table}
+#: The CSV is written from the finished table, so that each report is computed once.
+FORMATS = {"table": write_table, "csv": write_report_csv}
 
 
 def read_published(spark: SparkSession, out_dir: str, report: str, kind: str) -> DataFrame:
@@ -38,6 +39,8 @@ def publish(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) ->
             version = max(finished(spark, folder), default=-1) + 1
             write(df, f"{folder}/v={version}-{uuid.uuid4().hex}")
             written = read_published(spark, out_dir, report, kind)
+            if kind == "table":
+                df = written
             manifest.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(report).alias("report"), F.lit(kind).alias("format"), "n_rows",
                 F.lit(len(written.columns)).alias("n_columns")))
