@@ -1,5 +1,6 @@
 """Delivery validation, current versions and seat positions on invented profiles."""
 
+import re
 import datetime as dt
 import json
 
@@ -85,3 +86,9 @@ def test_seat_positions(spark):
     assert got == [(1, 1, "QA", None, None, None),
                    (3, 3, None, None, dt.date(2006, 5, 1), "Resigned"),
                    (4, 4, "QA", None, None, None)]
+
+
+def test_each_body_is_parsed_strictly_once(spark):
+    valid = PR.typed_profiles(PR.parse_bodies(_docs(spark, [("p", T0, '{"memberId": "A"}')])), keep_positions=True)
+    plan = valid._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert len(re.findall("parsejson", plan.replace("_", ""))) == 1
