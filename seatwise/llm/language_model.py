@@ -29,10 +29,9 @@ HIDDEN = 32
 WINDOW = (-2, -1, 1, 2)
 #: Embeddings of context words at each place of the window; rare words may share one.
 ROWS = 8192
-#: Each round trains on one in so many places of every document, another one each time.
-STRIDE = 5
+#: The places of every document are dealt out at random over the rounds, so that each is learned from once.
 ROUNDS = 2
-BATCH, LEARNING_RATE = 256, 0.3
+BATCH, LEARNING_RATE = 256, 0.1
 #: Share of the corpus frequencies in a prediction, which bounds what an unforeseen word costs.
 FREQUENCY_SHARE = 0.1
 
@@ -115,15 +114,15 @@ def read_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _train(model: WindowModel, batches, turn: int) -> tuple[np.ndarray, int]:
-    """Go once over some documents by gradient descent; returns the weights and the examples seen."""
+    """Learn from this round's places of some documents by gradient descent; returns the weights and the
+    number of places."""
     model = WindowModel(model.shares, model.weights.copy())
     embed, bias, matrix = model.layers()
     flat, lanes = embed.reshape(-1), np.arange(HIDDEN)
     seen = 0
     for part in text_slices(batches):
         codes, context, _ = read_words(part)
-        places = np.arange(turn, len(codes), STRIDE)
-        np.random.default_rng(turn).shuffle(places)
+        places = np.random.default_rng(0).permutation(len(codes))[turn::ROUNDS]
         for start in range(0, len(places), BATCH):
             place = places[start:start + BATCH]
             near = context[place]
@@ -152,10 +151,9 @@ def _digit_shares(counts: np.ndarray) -> list[np.ndarray]:
 def train_language_model(documents: DataFrame) -> WindowModel:
     """Learn word counts and the network from all documents (``text``).
 
-    Word counts cover every word of every text. In each of a few rounds, every task trains the
-    network on places spread over all of its documents, and the results are averaged by the number
-    of places; what is learned from therefore grows with the corpus, while tables and network keep
-    their size. Null and empty texts add nothing.
+    Word counts cover every word of every text. In each round, every task trains the network on places
+    spread over all of its documents, and the results are averaged by the number of places. Together
+    the rounds cover every place of every text, while tables and network keep their size. Null and empty texts add nothing.
     """
     ship_package(documents.sparkSession)
     texts = documents.select("text")

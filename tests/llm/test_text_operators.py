@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from seatwise.llm import language_model
 from seatwise.llm.decontamination import find_benchmark_items
 from seatwise.llm.language_model import score_documents, train_language_model
 from seatwise.llm.line_chunks import remove_repeated_chunks
@@ -273,3 +275,10 @@ def test_linked_blocks_between_paragraphs_go():
     text = _prose(1, 40)
     link = "<p><a href=x>Seven more stories for you to read</a></p>"
     assert main_text(f"<h1>A title</h1><p>{text}</p>{link}<p>{text}</p>{link}") == f"A title\n{text}\n{text}"
+
+
+def test_language_model_learns_from_every_place_once():
+    texts = pa.RecordBatch.from_pydict({"text": ["one two three four five six seven", None, "eight", "nine ten"]})
+    model = language_model.WindowModel(language_model._digit_shares(np.zeros(language_model.CODES)),
+                                       np.zeros(sum(language_model._SIZES), np.float32))
+    assert sum(language_model._train(model, [texts], turn)[1] for turn in range(language_model.ROUNDS)) == 10
