@@ -93,14 +93,16 @@ def page_headings(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame
             .where(F.col("page") < F.col("_last_page")).drop("_last_page"))
 
 
-def section_headers(words: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
+def section_headers(words: DataFrame, pattern: str = HEADING_PATTERN, tasks: int | None = None) -> DataFrame:
     """Every word (last page excluded) with the year of the latest heading at or before it in
     (page, word_no) order; words before a document's first heading get NULL.
 
     The full word rows are shuffled once, by (document, page), also when the small table of pages
-    outgrows a broadcast; every later per-page and per-line step reuses that partitioning.
+    outgrows a broadcast; every later per-page and per-line step reuses that partitioning. ``tasks`` is the
+    number of parts they are shuffled into, by default the session's.
     """
-    marked = words.repartition("doc_id", "page").join(page_headings(words, pattern), ["doc_id", "page"])
+    numbers = [] if tasks is None else [tasks]
+    marked = words.repartition(*numbers, "doc_id", "page").join(page_headings(words, pattern), ["doc_id", "page"])
     within = Window.partitionBy("doc_id", "page").orderBy("word_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = F.last(F.col("headings")[F.col("y")], ignorenulls=True).over(within)

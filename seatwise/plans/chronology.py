@@ -15,6 +15,15 @@ from seatwise.sources.tables import read_table
 
 #: Default search text of :func:`chronology_name_search`.
 DEFAULT_SEARCH = "Mottvik"
+#: Words that one task sorts at a time, so that its memory does not grow with the input.
+WORDS_PER_TASK = 200_000
+
+
+def _with_years(words: DataFrame) -> DataFrame:
+    """:func:`seatwise.operators.layout.section_headers` in as many tasks as the number of words asks for."""
+    tasks = -(-words.count() // WORDS_PER_TASK)
+    session = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return L.section_headers(words, tasks=max(tasks, session) if tasks > 1 else None)
 
 
 class ChronologyJobs:
@@ -45,7 +54,7 @@ class ChronologyJobs:
 
     @cached_property
     def headed(self) -> DataFrame:
-        return L.section_headers(self.words)
+        return _with_years(self.words)
 
     @cached_property
     def stripped(self) -> DataFrame:
@@ -152,8 +161,9 @@ def document_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     base = jobs.words.groupBy("doc_id").agg(
         F.countDistinct("page").alias("pages"), F.count(F.lit(1)).alias("words"),
         F.max("page").alias("last_page"))
-    heads = L.heading_groups(L.drop_last_page(jobs.words)).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("headings"))
+    # The last page is left out among the few headings, so the words need not be shuffled by document.
+    heads = (L.heading_groups(jobs.words).join(base.select("doc_id", "last_page"), "doc_id")
+             .where(F.col("page") < F.col("last_page")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("headings")))
     entries = jobs.table.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))
     return (base.join(heads, "doc_id", "left").join(entries, "doc_id", "left")
             .select("doc_id", "pages", "words", "last_page",
@@ -194,6 +204,6 @@ def records_by_learned_columns(words: DataFrame) -> DataFrame:
 
     The columns are found in each document's own ``words``, after the pages are aligned.
     """
-    lined = materialize(L.cluster_lines(L.strip_furniture(align_pages(L.section_headers(words)))))
+    lined = materialize(L.cluster_lines(L.strip_furniture(align_pages(_with_years(words)))))
     bands = learn_column_bands(lined).select("doc_id", "member_x", "end_x")
     return L.line_records(lined.join(bands, "doc_id", "left"), F.col("member_x"), F.col("end_x"))

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from seatwise.operators import layout as L
+from seatwise.plans import chronology
 from tests.conftest import rows
 
 # (page, y, [(text, x, font, size)]) -- an invented page layout.
@@ -101,3 +102,13 @@ def test_full_word_rows_are_shuffled_once(spark):
     exchanges = [node for node in text.split("\n\n") if re.search(r"^\(\d+\) Exchange", node.strip())]
     assert len(exchanges) > 1
     assert len([node for node in exchanges if "font_size" in node]) == 1
+
+
+def test_many_words_are_shuffled_into_more_tasks(spark, monkeypatch):
+    words = _words(spark)
+    few = rows(chronology._with_years(words))
+    monkeypatch.setattr(chronology, "WORDS_PER_TASK", 1)
+    many = chronology._with_years(words)
+    exchange = rf"hashpartitioning\(doc_id#\d+L?, page#\d+, {words.count()}\), REPARTITION_BY_NUM"
+    assert re.search(exchange, many._jdf.queryExecution().executedPlan().toString())
+    assert rows(many) == few
