@@ -139,18 +139,44 @@ def _is_body(size: Column) -> Column:
     return F.coalesce(size.isin(*BODY_SIZES), F.lit(False))
 
 
+def printed_lines(lined: DataFrame, start_band_end: int | Column = START_BAND_END,
+                  end_band_start: int | Column = END_BAND_START) -> DataFrame:
+    """One row per printed line: the start-day, member and end-date cells of its body words, and the text of
+    its small words.
+
+    A line without body words has ``has_body`` false, one without small words no ``small_text``. Lines lie
+    within pages, so words that are partitioned by page are not shuffled again; entries and footnotes are both made
+    from these rows, of which there are far fewer than words.
+    """
+    is_body = _is_body(F.col("font_size"))
+    cell = (F.when(F.col("x") < start_band_end, F.lit("start_md"))
+            .when((F.col("x") >= end_band_start) & ~F.col("text").contains(")"), F.lit("end_text"))
+            .otherwise(F.lit("member")))
+    lines = lined.withColumn("cell", cell).groupBy("doc_id", "page", "line_y").agg(
+        F.min(F.when(is_body, F.col("start_year"))).alias("start_year"),
+        F.collect_list(F.when(is_body, F.struct("x", "word_no", "cell", "text"))).alias("_words"),
+        F.collect_list(F.when(~is_body, F.struct("x", "word_no", "text"))).alias("_small"))
+    return lines.select("doc_id", "page", "line_y", "start_year", (F.size("_words") > 0).alias("has_body"),
+                        *[_cell(F.col("_words"), c).alias(c) for c in ("start_md", "member", "end_text")],
+                        F.when(F.size("_small") > 0, _ordered_join(F.col("_small"), " ")).alias("small_text"))
+
+
 def footnotes(lined: DataFrame) -> DataFrame:
+    """:func:`footnotes_of_lines` of positioned words with their lines."""
+    return footnotes_of_lines(printed_lines(lined))
+
+
+def footnotes_of_lines(lines: DataFrame) -> DataFrame:
     """Footnotes keyed by their order in the document.
 
     Small-font words form lines (texts in x order joined by a space); a line starting with digits
     and a space opens a footnote, other lines continue the current one, and lines before the first
     opener are footnote 0. The printed number stays in the text.
     """
-    small = lined.where(~_is_body(F.col("font_size")))
-    lines = small.groupBy("doc_id", "page", "line_y").agg(
-        _ordered_join(F.collect_list(F.struct("x", "word_no", "text")), " ").alias("text"))
+    small = lines.where(F.col("small_text").isNotNull()).select(
+        "doc_id", "page", "line_y", F.col("small_text").alias("text"))
     opens = F.col("text").rlike(r"^\d+ ").cast("long")
-    numbered = bucketed_running_sum(lines, ["doc_id"], _line_order(), "page",
+    numbered = bucketed_running_sum(small, ["doc_id"], _line_order(), "page",
                                     {"footnote_no": opens})
     return numbered.groupBy("doc_id", "footnote_no").agg(
         _ordered_join(F.collect_list(F.struct("page", "line_y", "text")), " ").alias("footnote"))
@@ -163,26 +189,25 @@ def _cell(words: Column, name: str) -> Column:
 
 def line_records(lined: DataFrame, start_band_end: int | Column = START_BAND_END,
                  end_band_start: int | Column = END_BAND_START) -> DataFrame:
-    """Body lines split into start-day, member and end-date cells, with note lines attached.
+    """:func:`records_of_lines` of positioned words with their lines.
 
     The limits of the column bands are numbers or columns of ``lined``, such as those that
     :func:`seatwise.operators.learned.learn_column_bands` finds for each document.
+    """
+    return records_of_lines(printed_lines(lined, start_band_end, end_band_start))
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Body lines split into start-day, member and end-date cells, with note lines attached.
 
     A line whose member cell begins with '(' and more text is a note: it becomes the ``note`` of
     the line above (in page, line order, across pages) and is dropped, as are lines without a
     member cell.
     """
-    body = lined.where(_is_body(F.col("font_size")))
-    cell = (F.when(F.col("x") < start_band_end, F.lit("start_md"))
-            .when((F.col("x") >= end_band_start) & ~F.col("text").contains(")"), F.lit("end_text"))
-            .otherwise(F.lit("member")))
-    lines = body.withColumn("cell", cell).groupBy("doc_id", "page", "line_y").agg(
-        F.min("start_year").alias("start_year"),
-        F.collect_list(F.struct("x", "word_no", "cell", "text")).alias("_words"))
-    lines = lines.select("doc_id", "page", "line_y", "start_year",
-                         *[_cell(F.col("_words"), c).alias(c) for c in ("start_md", "member", "end_text")])
+    body = lines.where("has_body").select(
+        "doc_id", "page", "line_y", "start_year", "start_md", "member", "end_text")
     is_note = F.col("member").rlike(r"^\(.+")
-    with_next = bucketed_next(lines, ["doc_id"], _line_order(), "page",
+    with_next = bucketed_next(body, ["doc_id"], _line_order(), "page",
                               {"_next_member": F.col("member")})
     note = F.when(F.col("_next_member").rlike(r"^\(.+"), F.col("_next_member"))
     return (with_next.withColumn("note", note)

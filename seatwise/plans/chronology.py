@@ -19,11 +19,16 @@ DEFAULT_SEARCH = "Mottvik"
 WORDS_PER_TASK = 200_000
 
 
-def _with_years(words: DataFrame) -> DataFrame:
-    """:func:`seatwise.operators.layout.section_headers` in as many tasks as the number of words asks for."""
+def word_tasks(words: DataFrame) -> int | None:
+    """How many tasks the number of words asks for; None leaves it to the session."""
     tasks = -(-words.count() // WORDS_PER_TASK)
     session = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return L.section_headers(words, tasks=max(tasks, session) if tasks > 1 else None)
+    return max(tasks, session) if tasks > 1 else None
+
+
+def _with_years(words: DataFrame) -> DataFrame:
+    """:func:`seatwise.operators.layout.section_headers` in as many tasks as the number of words asks for."""
+    return L.section_headers(words, tasks=word_tasks(words))
 
 
 class ChronologyJobs:
@@ -62,15 +67,19 @@ class ChronologyJobs:
 
     @cached_property
     def lined(self) -> DataFrame:
-        return self._table("lined_words", L.cluster_lines(self.stripped))
+        return L.cluster_lines(self.stripped)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._table("printed_lines", L.printed_lines(self.lined))
 
     @cached_property
     def footnotes(self) -> DataFrame:
-        return L.footnotes(self.lined)
+        return L.footnotes_of_lines(self.lines)
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._table("line_records", L.line_records(self.lined))
+        return self._table("line_records", L.records_of_lines(self.lines))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -186,8 +195,9 @@ def learned_column_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     ``agreement`` is the share of body words that the fixed bands put in the same cell as the
     learned ones."""
     jobs = ChronologyJobs(spark, base_dir)
-    bands = learn_column_bands(jobs.lined)
-    body = jobs.lined.where(F.col("font_size").isin(*L.BODY_SIZES)).join(bands, "doc_id")
+    lined = jobs._table("lined_words", jobs.lined)
+    bands = learn_column_bands(lined)
+    body = lined.where(F.col("font_size").isin(*L.BODY_SIZES)).join(bands, "doc_id")
     def cell(start_end, end_start):
         return (F.when(F.col("x") < start_end, F.lit("start_md"))
                 .when((F.col("x") >= end_start) & ~F.col("text").contains(")"), F.lit("end_text"))

@@ -112,3 +112,17 @@ def test_many_words_are_shuffled_into_more_tasks(spark, monkeypatch):
     exchange = rf"hashpartitioning\(doc_id#\d+L?, page#\d+, {words.count()}\), REPARTITION_BY_NUM"
     assert re.search(exchange, many._jdf.queryExecution().executedPlan().toString())
     assert rows(many) == few
+
+
+def test_entries_and_footnotes_come_from_lines_made_where_the_words_lie(spark):
+    words = L.cluster_lines(L.strip_furniture(L.section_headers(_words(spark)), header_font="Bold"))
+    lines = L.printed_lines(words)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not re.search(r"Exchange hashpartitioning\([^)]*line_y", plan)
+    # A footnote marker one size down belongs to the body; a line may hold both kinds of text.
+    made_up = spark.createDataFrame(
+        [(1, 1, 1, 72, "Jan. 3", 12.0, 50, 1900), (1, 1, 2, 150, "Doe, Jo", 12.0, 50, 1900),
+         (1, 1, 3, 190, "1", 7.92, 50, 1900), (1, 1, 4, 200, "aside", 10.0, 50, 1900), (1, 1, 5, 72, "1 Note", 10.0, 70, 1900)],
+        "doc_id long, page int, word_no long, x int, text string, font_size double, line_y int, start_year int")
+    assert rows(L.printed_lines(made_up), "line_y", "has_body", "start_md", "member", "end_text", "small_text") == [
+        (50, True, "Jan. 3", "Doe, Jo 1", None, "aside"), (70, False, None, None, None, "1 Note")]
