@@ -214,6 +214,12 @@ def records_by_learned_columns(words: DataFrame) -> DataFrame:
 
     The columns are found in each document's own ``words``, after the pages are aligned.
     """
-    lined = materialize(L.cluster_lines(L.strip_furniture(align_pages(_with_years(words)))))
-    bands = learn_column_bands(lined).select("doc_id", "member_x", "end_x")
-    return L.line_records(lined.join(bands, "doc_id", "left"), F.col("member_x"), F.col("end_x"))
+    tasks = word_tasks(words)
+    lined = materialize(L.cluster_lines(L.strip_furniture(align_pages(L.section_headers(words, tasks=tasks)))))
+
+    def by_page(df: DataFrame) -> DataFrame:
+        return df if tasks is None else df.repartition(tasks, "doc_id", "page")
+
+    bands = learn_column_bands(by_page(lined)).select("doc_id", "member_x", "end_x")
+    lines = L.printed_lines(by_page(lined.join(bands, "doc_id", "left")), F.col("member_x"), F.col("end_x"))
+    return L.records_of_lines(materialize(lines))
