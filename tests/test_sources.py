@@ -40,6 +40,24 @@ def test_every_file_of_a_folder_gets_a_status(spark, tmp_path):
                           ("cut.json", 30, "malformed", None, None), ("number.json", 15, "malformed", None, None)], key=repr)
 
 
+def test_folder_of_many_files_needs_few_tasks(spark, tmp_path):
+    # Made-up deliveries, beside each other and at several depths.
+    for number in range(300):
+        folder = tmp_path / ("", "a", "a/b c", "d")[number % 4]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.json").write_text(json.dumps({"memberId": f"M{number}"}) if number else "")
+    for hidden in ("_temporary/x.json", "a/.x.json", "d/x.txt"):
+        (tmp_path / hidden).parent.mkdir(exist_ok=True)
+        (tmp_path / hidden).write_text("{}")
+    files = read_json_files(spark, f"file://{tmp_path}")
+    assert files.rdd.getNumPartitions() <= 4
+    assert files.inputFiles() == []  # the driver keeps no list of the files
+    want = [(f"file:{tmp_path}/{('', 'a/', 'a/b c/', 'd/')[n % 4]}{n}.json", "" if n == 0 else f'{{"memberId": "M{n}"}}')
+            for n in range(300)]
+    assert rows(files, "file_path", "body") == sorted(want, key=repr)
+    assert files.where("loaded_at > '2020-01-01'").count() == 300
+
+
 def test_unbox_singletons(spark):
     df = spark.createDataFrame([(["a"], ["x"], None), (None, ["y", "z"], ["q"]), (["b"], [], ["r"])],
                                "one array<string>, many array<string>, other array<string>")
