@@ -56,3 +56,10 @@ def test_scan_prunes_columns(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "page_words" in line]
     assert scan and all("ReadSchema: struct<doc_id:bigint,font_name:string,font_size:double>" in s
                         for s in scan)
+
+
+def test_periods_are_made_from_positions_once(spark, small_dir):
+    jobs = ProfileJobs(spark, small_dir)
+    for table in (jobs.periods, jobs.calendar):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("Generate", "Window", "Exchange"))
