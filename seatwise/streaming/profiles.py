@@ -158,10 +158,17 @@ def _refresh_points(spark: SparkSession, tables: ProfileStreamTables, fixes: Dat
     S.write_buckets(points.withColumn("bucket", S.bucket_of("group_key", n)), regions, tables.points, batch_id)
 
 
+def _without_bodies(parsed: DataFrame) -> DataFrame:
+    """What a batch uses of its parsed deliveries. Repeats are still in it: each table drops them from the few
+    columns that it keeps, so that no body is shuffled, sorted or held in memory."""
+    doc = F.struct(*[f"doc.{name}" for name in ("givenName", "familyName", "updatedAt", "positions")])
+    return parsed.select("file_path", "loaded_at", "member_id", "reason", doc.alias("doc"))
+
+
 def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = PR.parse_deliveries(batch).persist()
+        parsed = _without_bodies(PR.parse_bodies(batch)).persist()
         try:
             # Quarantine: invalid rows not already recorded by an earlier batch.
             earlier_q = S.read_batches(spark, tables.quarantine, QUARANTINE_SCHEMA, before=batch_id)
@@ -172,8 +179,8 @@ def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
             valid = PR.typed_profiles(parsed, keep_positions=True)
             # Revisions: distinct usable deliveries not seen before, with their revision day.
             earlier_r = S.read_batches(spark, tables.revisions, REVISION_SCHEMA, before=batch_id)
-            revisions = (valid.select("file_path", "loaded_at", "member_id",
-                                      F.to_date("updated_at").alias("day"))
+            revisions = (PR.distinct_deliveries(valid.select("file_path", "loaded_at", "member_id",
+                                                             F.to_date("updated_at").alias("day")))
                          .join(earlier_r.select("file_path", "loaded_at"),
                                ["file_path", "loaded_at"], "left_anti"))
             S.write_batch(revisions, tables.revisions, batch_id)

@@ -108,3 +108,12 @@ def test_points_follow_revisions_and_untouched_buckets_stay(spark):
     (members, points), (members_after, points_after), _ = folders
     assert sum(members[bucket] != members_after[bucket] for bucket in members) == 1
     assert sum(points[bucket] != points_after[bucket] for bucket in points) == 1
+
+
+def test_bodies_are_neither_shuffled_nor_kept(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(PR, "quarantine", lambda parsed, known=PR.quarantine: seen.append(parsed) or known(parsed))
+    batch = spark.createDataFrame(_chunks()[1], "file_path string, loaded_at timestamp, body string")
+    SP.upsert_deliveries(SP.ProfileStreamTables(tempfile.mkdtemp(prefix="narrow-")), batch, 0)
+    assert "body" not in seen[0].columns
+    assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
