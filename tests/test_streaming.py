@@ -7,12 +7,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from seatwise.operators import intervals
+from seatwise.operators import layout as L
 from seatwise.operators import periods as P
 from seatwise.operators import profiles as PR
-from seatwise.sources.tables import PROFILE_DOCS
+from seatwise.sources.tables import PAGE_WORDS, PROFILE_DOCS
+from seatwise.streaming import chronology as SC
 from seatwise.streaming import profiles as SP
 from seatwise.streaming import snapshots as S
 from tests.conftest import rows
+from tests.test_layout import _words
 from tests.test_profiles import _doc, _pos
 
 T0 = dt.datetime(2024, 3, 4, 1, 0, 0)
@@ -117,3 +120,17 @@ def test_bodies_are_neither_shuffled_nor_kept(spark, monkeypatch):
     SP.upsert_deliveries(SP.ProfileStreamTables(tempfile.mkdtemp(prefix="narrow-")), batch, 0)
     assert "body" not in seen[0].columns
     assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_that_arrive_again_are_stored_once(spark):
+    words = _words(spark)
+    fixes = spark.createDataFrame([], "wrong_name string, right_name string")
+    tables = SC.ChronologyStreamTables(tempfile.mkdtemp(prefix="words-"))
+    process = SC._process_batch(tables, fixes)
+    for number, batch in enumerate([words.where("page = 1 and y < 110"), words.unionByName(words)]):
+        process(batch, number)
+    stored = S.read_batches(spark, tables.words, PAGE_WORDS)
+    assert rows(stored) == rows(words)
+    records = L.line_records(L.cluster_lines(L.strip_furniture(L.section_headers(words))))
+    assert rows(SC.chronology_entries(tables, spark), "doc_id", "page", "line_y") == rows(records, "doc_id", "page", "line_y")
+    assert records.count() == 6
