@@ -8,8 +8,9 @@ One Structured Streaming query reads delivered profile files as they land and, p
 * ``revisions`` -- one row per distinct usable delivery with its revision day (append);
 * ``points`` -- over-capacity points, when term fixes are given (in hash buckets of regions).
 
-A batch rewrites only what it touches. Periods and term dates are kept in the buckets of their members.
-From them come the bounds of every term (its dates, and the earliest known start and end of its cohort),
+A batch rewrites only what it touches. Periods, with the dates of their terms, are kept in the buckets of their
+members. Only a version that has become current in the batch is made into periods; those of all other members are
+taken over. From them come the bounds of every term (its dates, and the earliest known start and end of its cohort),
 which may rise again when a revision takes a date back. Regions are recomputed if one of their periods
 changed, or if a missing date of theirs is filled from a term whose bounds moved.
 
@@ -59,18 +60,23 @@ TERM_SCHEMA = T.StructType([
     T.StructField("term_no", T.IntegerType()), T.StructField("term_start", T.DateType()),
     T.StructField("term_end", T.DateType()),
 ])
+#: The periods as stored: with the delivered dates of all their terms, and the batch that brought them.
+STORED_PERIOD_SCHEMA = T.StructType([
+    *PERIOD_SCHEMA.fields, T.StructField("terms", T.ArrayType(TERM_SCHEMA)), T.StructField("batch_id", T.LongType()),
+])
 BOUND_SCHEMA = T.StructType([
     *TERM_SCHEMA.fields, T.StructField("first_start", T.DateType()), T.StructField("last_end", T.DateType()),
 ])
 
 
 def current_schema() -> T.StructType:
+    """The current versions as stored, each with the batch that brought it."""
     fields = [
         T.StructField("member_id", T.StringType()), T.StructField("file_path", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()), T.StructField("given_name", T.StringType()),
         T.StructField("family_name", T.StringType()), T.StructField("updated_at", T.TimestampType()),
         T.StructField("n_positions", T.IntegerType()), T.StructField("n_seat_positions", T.IntegerType()),
-        T.StructField("positions", T.ArrayType(PR.POSITION_SCHEMA)),
+        T.StructField("batch_id", T.LongType()),
     ]
     return T.StructType(fields)
 
@@ -94,7 +100,6 @@ class ProfileStreamTables:
         self.root = root
         self.buckets = buckets
         self.periods = os.path.join(root, "periods")
-        self.terms = os.path.join(root, "terms")
         self.bounds = os.path.join(root, "bounds")
         self.current = os.path.join(root, "current")
         self.quarantine = os.path.join(root, "quarantine")
@@ -120,41 +125,54 @@ def _distinct_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
 
 
 def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Rows that only one of the two tables has."""
-    return one.exceptAll(other).unionByName(other.exceptAll(one))
+    """Rows that one of the two tables has more often than the other."""
+    surplus = one.withColumn("_n", F.lit(1)).unionByName(other.withColumn("_n", F.lit(-1)))
+    return surplus.groupBy(*one.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).drop("_n")
+
+
+def _arrived_periods(valid: DataFrame, newer: DataFrame) -> DataFrame:
+    """Periods of the deliveries that are the current versions ``newer``, with the dates of their terms."""
+    version = ["member_id", "loaded_at", "file_path"]
+    # Versions are looked up before their positions become rows; a file delivered many times leaves one copy.
+    current = valid.select(*version, "positions").dropDuplicates(version).join(newer, version, "left_semi")
+    return P.collapsed_positions(PR.seat_positions(current), F.collect_set(F.struct(*TERM_SCHEMA.names)).alias("terms"))
 
 
-def _refresh_points(spark: SparkSession, tables: ProfileStreamTables, fixes: DataFrame, touched: list[int],
-                    batch_id: int) -> None:
-    """Bring periods, term bounds and over-capacity points up to date with the touched member buckets."""
+def _refresh_points(spark: SparkSession, tables: ProfileStreamTables, fixes: DataFrame, valid: DataFrame,
+                    touched: list[int], batch_id: int) -> None:
+    """Bring periods, term bounds and over-capacity points up to date with the batch's usable deliveries."""
     n = tables.buckets
 
-    def stored(table: str, schema: T.StructType, before: int = batch_id + 1, only=None) -> DataFrame:
-        return S.read_buckets(spark, table, schema, n, before, only)
+    def stored_periods(before: int = batch_id + 1, only=None) -> DataFrame:
+        return S.read_buckets(spark, tables.periods, STORED_PERIOD_SCHEMA, n, before, only)
 
-    positions = PR.seat_positions(stored(tables.current, current_schema(), only=touched)).withColumn(
-        "bucket", S.bucket_of("entity_id", n))
-    S.write_buckets(positions.select("bucket", *TERM_SCHEMA.names).distinct(), touched, tables.terms, batch_id)
-    S.write_buckets(P.collapsed_positions(positions).select(*PERIOD_SCHEMA.names)
+    newer = (S.read_buckets(spark, tables.current, current_schema(), n, batch_id + 1, touched)
+             .where(F.col("batch_id") == batch_id)
+             .select("member_id", "loaded_at", "file_path"))
+    of_newer = F.col("entity_id") == F.col("member_id")
+    earlier = stored_periods(batch_id, touched)
+    arrived = _arrived_periods(valid, newer).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    S.write_buckets(earlier.join(newer, of_newer, "left_anti").unionByName(arrived)
                     .withColumn("bucket", S.bucket_of("entity_id", n)), touched, tables.periods, batch_id)
 
-    periods = stored(tables.periods, PERIOD_SCHEMA)
-    terms = P.term_bounds(P.term_calendar(stored(tables.terms, TERM_SCHEMA), fixes))
+    periods = stored_periods()
+    delivered = periods.select(F.inline("terms")).distinct()
+    terms = P.term_bounds(P.term_calendar(delivered, fixes))
     S.write_snapshot(terms.join(P.cohort_bounds(periods), "term_no", "full").select(*BOUND_SCHEMA.names),
                      tables.bounds, batch_id)
     bounds = S.read_latest(spark, tables.bounds, BOUND_SCHEMA, before=batch_id + 1)
     moved = _differing(bounds, S.read_latest(spark, tables.bounds, BOUND_SCHEMA, before=batch_id)).select(
         "term_no").distinct()
 
-    changed = _differing(stored(tables.periods, PERIOD_SCHEMA, batch_id, touched),
-                         stored(tables.periods, PERIOD_SCHEMA, only=touched)).select("group_key")
+    replaced = earlier.join(newer, of_newer, "left_semi").select(*PERIOD_SCHEMA.names)
+    changed = _differing(replaced, stored_periods(only=touched).where(F.col("batch_id") == batch_id)
+                         .select(*PERIOD_SCHEMA.names)).select("group_key")
     for date, term in (("start_date", "first_term"), ("end_date", "last_term")):
-        filled = periods.where(F.col(date).isNull()).withColumnRenamed(term, "term_no")
+        filled = periods.where(F.col(date).isNull()).select("group_key", F.col(term).alias("term_no"))
         changed = changed.unionByName(filled.join(moved, "term_no", "left_semi").select("group_key"))
     regions = _distinct_buckets(changed.where(F.col("group_key").isNotNull()), "group_key", n)
     of_regions = P.with_term_dates(periods.where(S.bucket_of("group_key", n).isin(regions)), bounds)
-    names = spark.createDataFrame([], "member_id string, family_name string")
-    points = intervals.over_capacity_points(intervals.concurrency_sweep(P.impute_periods(of_regions, names, bounds)))
+    points = intervals.over_capacity_points(intervals.concurrency_sweep(P.impute_dates(of_regions, bounds)))
     S.write_buckets(points.withColumn("bucket", S.bucket_of("group_key", n)), regions, tables.points, batch_id)
 
 
@@ -176,7 +194,7 @@ def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
                                              ["file_path", "loaded_at"], "left_anti")
             S.write_batch(bad, tables.quarantine, batch_id)
 
-            valid = PR.typed_profiles(parsed, keep_positions=True)
+            valid = PR.typed_profiles(parsed, keep_positions=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
             # Revisions: distinct usable deliveries not seen before, with their revision day.
             earlier_r = S.read_batches(spark, tables.revisions, REVISION_SCHEMA, before=batch_id)
             revisions = (PR.distinct_deliveries(valid.select("file_path", "loaded_at", "member_id",
@@ -193,7 +211,7 @@ def _process_batch(tables: ProfileStreamTables, fixes: DataFrame | None):
                             .withColumn("bucket", S.bucket_of("member_id", tables.buckets)),
                             touched, tables.current, batch_id)
             if fixes is not None:
-                _refresh_points(spark, tables, fixes, touched, batch_id)
+                _refresh_points(spark, tables, fixes, valid, touched, batch_id)
         finally:
             parsed.unpersist()
 

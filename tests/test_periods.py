@@ -74,3 +74,8 @@ def test_term_calendar_gaps(spark):
                                 "term_no int, term_start date, term_end date")
     got = rows(term_calendar_gaps(cal))
     assert got == sorted([(2, D("2005-01-03"), D("2005-01-05"), 2), (3, D("2007-01-03"), None, None)], key=repr)
+
+
+def test_positions_are_sorted_once_to_find_periods(spark):
+    plan = P.mark_periods(_positions(spark, CASE))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1

@@ -113,6 +113,28 @@ def test_points_follow_revisions_and_untouched_buckets_stay(spark):
     assert sum(points[bucket] != points_after[bucket] for bucket in points) == 1
 
 
+def test_only_newly_current_versions_are_made_into_periods(spark):
+    tables = SP.ProfileStreamTables(tempfile.mkdtemp(prefix="newer-"), buckets=1)
+    fixes = spark.createDataFrame([], "term_no int, term_start date, term_end date")
+
+    def delivery(name, member, year, *starts):
+        positions = [_pos("Councillor", 2 * term, start=start) for term, start in enumerate(starts, 1)]
+        return name, T0, _doc(member, f"{year}-01-01T00:00:00", positions=positions)
+
+    batches = [[delivery("a1", "A", 2020, "2001-01-03"), delivery("b1", "B", 2020, "2001-01-04"),
+                delivery("c1", "C", 2020, "2001-01-05"), delivery("d1", "D", 2020, "2001-01-06")],
+               # B is revised (delivered twice), an old version of C comes late, and D loses its seat.
+               [*[delivery("b2", "B", 2021, "2001-02-01", "2005-02-01")] * 2, delivery("c0", "C", 2019, "1999-01-01"),
+                delivery("d2", "D", 2021)]]
+    for number, data in enumerate(batches):
+        batch = spark.createDataFrame(data, "file_path string, loaded_at timestamp, body string")
+        SP.upsert_deliveries(tables, batch, number, fixes)
+    stored = S.read_buckets(spark, tables.periods, SP.STORED_PERIOD_SCHEMA, 1)
+    assert rows(stored, "entity_id", "period_no", "start_date", "batch_id") == [
+        ("A", 1, dt.date(2001, 1, 3), 0), ("B", 1, dt.date(2001, 2, 1), 1), ("B", 2, dt.date(2005, 2, 1), 1),
+        ("C", 1, dt.date(2001, 1, 5), 0)]
+
+
 def test_bodies_are_neither_shuffled_nor_kept(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(PR, "quarantine", lambda parsed, known=PR.quarantine: seen.append(parsed) or known(parsed))
